@@ -76,3 +76,41 @@ def load_bars(spark, data_dir: str, interval: int | None = 1) -> DataFrame:
     from barflow.sources.tables import read_table
 
     return clean_bars(read_table(spark, data_dir, "price_bars"), interval)
+
+
+def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vendor rows split into (accepted, rejected-with-``reason``)."""
+    tagged = raw.withColumn("reason", reject_reason())
+    return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
+
+
+def ingest_bars(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean bar table for every interval, plus the quarantine of rejected rows.
+
+    Rows failing the price checks are quarantined with a reason. Each
+    ``(symbol, interval_min, bar_ts)`` keeps its latest load (exact repeats
+    count once); ``seq`` ranks bars within ``(symbol, interval_min)`` over the
+    whole history without ever sorting a history in one task.
+    """
+    from barflow.operators.frames import number_bars
+
+    ok, rejected = split_valid(raw)
+    df = ok.select(
+        plain_symbol(F.col("symbol")).alias("symbol"), "interval_min",
+        F.col("bar_ts").alias("ts"), F.to_date("bar_ts").alias("session"),
+        *PRICE_COLUMNS, "volume", "loaded_at",
+    ).repartition("symbol", "interval_min", "session")
+    latest = Window.partitionBy("symbol", "interval_min", "session", "ts").orderBy(F.col("loaded_at").desc())
+    df = df.withColumn("_v", F.row_number().over(latest)).filter(F.col("_v") == 1).drop("_v", "loaded_at")
+    table = number_bars(df, keys=("symbol", "interval_min")).select(
+        "symbol", "interval_min", "ts", "session", "seq", *PRICE_COLUMNS, "volume")
+    return table, rejected
+
+
+def write_bar_table(table: DataFrame, rejected: DataFrame, out: str) -> None:
+    """Write the bar table partitioned by session and the quarantine beside it.
+
+    Both writes overwrite, so rerunning after a stop yields the same table.
+    """
+    table.write.mode("overwrite").partitionBy("session").parquet(f"{out}/bars")
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
