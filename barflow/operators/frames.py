@@ -65,48 +65,35 @@ def with_halo(numbered: DataFrame, before: int, after: int = 0, keys=KEYS) -> Da
     ``(key, blk)`` and ordered by ``seq`` then sees, for each core row, at least
     ``before`` earlier and ``after`` later bars of the same key, exactly as a
     window over the whole history would. Keep only ``core`` rows afterwards.
+
+    Routing is one pass: a per-session table (one row per key and session)
+    lists the later sessions that need this session's last rows and the
+    earlier ones that need its first rows; every bar is joined to its own
+    session's entry and exploded into itself plus the copies it owes. Only
+    bars within ``before``/``after`` of a session edge produce copies.
     """
-    core = numbered.withColumn("blk", F.col("session")).withColumn("core", F.lit(True))
-    parts = [core]
     blocks = numbered.groupBy(*keys, "session").agg(
         F.first("block_start").alias("b_start"), F.first("session_rows").alias("b_rows"))
     order = Window.partitionBy(*keys).orderBy("b_start")
     info = F.struct(F.col("session").alias("s"), F.col("b_start").alias("start"), F.col("b_rows").alias("rows"))
-    if before > 0:
-        # sources for each destination block: earlier blocks ending after dest start - before
-        pre = blocks.withColumn("_src", F.collect_list(info).over(order.rowsBetween(-before, -1)))
-        pre = pre.select(
-            *keys, F.col("session").alias("dst"), F.col("b_start").alias("dst_start"),
-            F.explode(F.filter("_src", lambda x: x["start"] + x["rows"] > F.col("b_start") - before)).alias("src"),
-        ).select(*keys, "dst", "dst_start", F.col("src.s").alias("session"))
-        tail = numbered.filter(F.col("session_seq") >= F.col("session_rows") - before)
-        halo = (
-            tail.join(pre, [*keys, "session"])
-            .filter(F.col("seq") >= F.col("dst_start") - before)
-            .withColumn("blk", F.col("dst"))
-            .withColumn("core", F.lit(False))
-            .drop("dst", "dst_start")
-        )
-        parts.append(halo)
-    if after > 0:
-        post = blocks.withColumn("_src", F.collect_list(info).over(order.rowsBetween(1, after)))
-        post = post.select(
-            *keys, F.col("session").alias("dst"), (F.col("b_start") + F.col("b_rows")).alias("dst_end"),
-            F.explode(F.filter("_src", lambda x: x["start"] < F.col("b_start") + F.col("b_rows") + after)).alias("src"),
-        ).select(*keys, "dst", "dst_end", F.col("src.s").alias("session"))
-        head = numbered.filter(F.col("session_seq") < after)
-        halo = (
-            head.join(post, [*keys, "session"])
-            .filter(F.col("seq") < F.col("dst_end") + after)
-            .withColumn("blk", F.col("dst"))
-            .withColumn("core", F.lit(False))
-            .drop("dst", "dst_end")
-        )
-        parts.append(halo)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    empty = F.array().cast("array<struct<s:date,start:bigint,rows:bigint>>")
+    end = F.col("b_start") + F.col("b_rows")
+    later = F.filter(F.collect_list(info).over(order.rowsBetween(1, before)),
+                     lambda d: d["start"] - before < end) if before > 0 else empty
+    earlier = F.filter(F.collect_list(info).over(order.rowsBetween(-after, -1)),
+                       lambda d: d["start"] + d["rows"] + after > F.col("b_start")) if after > 0 else empty
+    routes = blocks.select(*keys, "session", later.alias("_later"), earlier.alias("_earlier"))
+    seq = F.col("seq")
+    own = F.array(F.struct(F.col("session").alias("blk"), F.lit(True).alias("core")))
+    to_later = F.transform(F.filter("_later", lambda d: (seq >= d["start"] - before) & (seq < d["start"])),
+                           lambda d: F.struct(d["s"].alias("blk"), F.lit(False).alias("core")))
+    to_earlier = F.transform(
+        F.filter("_earlier", lambda d: (seq >= d["start"] + d["rows"]) & (seq < d["start"] + d["rows"] + after)),
+        lambda d: F.struct(d["s"].alias("blk"), F.lit(False).alias("core")))
+    placed = numbered.join(routes, [*keys, "session"]).withColumn(
+        "_to", F.explode(F.concat(own, to_later, to_earlier)))
+    return placed.withColumn("blk", F.col("_to.blk")).withColumn("core", F.col("_to.core")) \
+        .drop("_to", "_later", "_earlier")
 
 
 def block_window(keys=KEYS) -> Window:
