@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from barflow.operators import evaluation, features, models, sampling
 from barflow.operators.frames import number_bars
 from barflow.plans import features as feature_jobs
-from barflow.session import new_run_path, work_root
+from barflow.session import local_path, new_run_path, work_root
 from barflow.sources.bars import load_bars
 from barflow.sources.tables import table_path
 
@@ -44,7 +44,14 @@ def _registry(spark: SparkSession, data_dir: str, kind: str, settings: dict) ->
 
 
 def move_split(spark: SparkSession, data_dir: str, n: int = 45) -> DataFrame:
-    return feature_jobs.training_split(spark, data_dir, MOVE_SETTINGS["min_train_share"], n)
+    """Body windows with move labels and a train/test split, written once as a
+    table beside the models and read back by every job that needs it."""
+    settings = {**MOVE_SETTINGS, "window": n}
+    path = f"{_registry(spark, data_dir, 'moves', settings)}/split"
+    if not os.path.exists(local_path(f"{path}/_SUCCESS")):
+        rows = feature_jobs.training_split(spark, data_dir, MOVE_SETTINGS["min_train_share"], n)
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def move_models(spark: SparkSession, data_dir: str, n: int = 45) -> tuple[dict, dict]:

@@ -25,20 +25,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
 
 
+WORK_DIR_KEY = "barflow.work_dir"
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder where jobs write tables, stream checkpoints and models.
 
-    Jobs write intermediate tables, stream checkpoints and outputs below it, so
-    they survive executor loss. The setting is read from the session; it is only
-    filled in when missing (local runs), never overridden.
+    ``barflow.work_dir`` (a runtime setting, for example a sub-folder of the
+    shared area for one run) wins; otherwise the folder named by
+    ``spark.checkpoint.dir``. Only when neither is set (local runs and tests)
+    is a fresh folder made and recorded under ``barflow.work_dir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(WORK_DIR_KEY, None) or spark.conf.get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getCheckpointDir()
     if not root:
         import tempfile
         root = tempfile.mkdtemp(prefix="barflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(WORK_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

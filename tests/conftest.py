@@ -23,7 +23,7 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barflow-tests-"))
+        s.conf.set("barflow.work_dir", tempfile.mkdtemp(prefix="barflow-tests-"))
     yield s
 
 
