@@ -176,6 +176,10 @@ def fit_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("symbol", "ts", probs.alias("probabilities"), F.col("prediction").cast("int").alias("prediction"))
 
 
+# Boosting rounds of the three-class direction model, shared by its cross-validation.
+DIRECTION_ROUNDS = 20
+
+
 def direction_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return sampling.random_split(feature_jobs.direction_rows(spark, data_dir), 0.2, seed)
 
@@ -183,12 +187,12 @@ def direction_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 def fit_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-class boosted stumps on open-ratio windows, scored on the test split."""
     split = direction_split(spark, data_dir).cache()
-    model = models.fit_direction_model(split.filter(F.col("split") == "train"))
+    model = models.fit_direction_model(split.filter(F.col("split") == "train"), rounds=DIRECTION_ROUNDS)
     out = models.score_direction(model, split.filter(F.col("split") == "test"))
     return out.select("symbol", "ts", "prediction", "probability")
 
 
-def cross_validate(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 15) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = DIRECTION_ROUNDS) -> DataFrame:
     """Ten-fold accuracy of the direction classifier: mean and population std."""
     rows = sampling.stratified_folds(feature_jobs.direction_rows(spark, data_dir), k, 42).cache()
     accs = []
