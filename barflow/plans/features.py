@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barflow.operators import evaluation, features, sampling
+from barflow.operators import evaluation, features, neighbours, sampling
 from barflow.operators.frames import number_bars, number_sessions
 from barflow.session import ensure_dir, local_path, new_run_path
 from barflow.sources.bars import load_bars
@@ -145,6 +146,15 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
         "symbol", "ts", "label", "fold")
 
 
+def smote(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Max-scaled body windows of the training set with the 30-bar bull label,
+    each split (train and test) grown to balanced classes by SMOTE on the
+    exact 5 nearest same-class neighbours."""
+    rows = sampling.max_norm_rows(training_split(spark, data_dir, min_train_share=0.5))
+    rows = rows.select("symbol", "ts", "split", F.col("scaled").alias("features"), F.col("bull_30").alias("label"))
+    return neighbours.smote(rows, label="label", features="features", groups=("split",), k=k, seed=seed)
+
+
 def direction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open-ratio windows joined to the three-class direction label."""
     numbered = _numbered(spark, data_dir)
