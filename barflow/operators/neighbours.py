@@ -290,6 +290,8 @@ def smote(rows: DataFrame, label: str = "label", features: str = "features", gro
     """
     class_cols = [*groups, label]
     work_root(rows.sparkSession)
+    # the input is read three times (vectors, class sizes, pass-through): cut its lineage once
+    rows = rows.checkpoint()
     vectors = distinct_vectors(rows, class_cols, features).checkpoint()
 
     sizes = rows.filter(all_present(class_cols)).groupBy(*class_cols).agg(F.count(F.lit(1)).alias("_size"))
