@@ -133,6 +133,14 @@ def minmax_scale(bars: DataFrame, col: str = "close") -> DataFrame:
         "restored", F.col("scaled") * width + F.col("_lo")).select("symbol", "ts", "scaled", "restored")
 
 
+def scale_by_min(rows: DataFrame, col: str, keys=("symbol",), out: str = "scaled") -> DataFrame:
+    """Each value divided by the smallest value of its key, ignoring nulls and
+    NaN; a negative minimum flips the sign, a zero minimum gives null."""
+    usable = F.when(~F.isnan(col), F.col(col))
+    stats = rows.groupBy(*keys).agg(F.min(usable).alias("_min"))
+    return rows.join(stats, list(keys)).withColumn(out, F.try_divide(usable, F.col("_min"))).drop("_min")
+
+
 def series_payload(bars: DataFrame, n: int = 100) -> DataFrame:
     """Per symbol, JSON arrays of its latest ``n`` bar times, closes and volumes, newest first."""
     last = latest_bars(bars, n)
