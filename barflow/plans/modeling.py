@@ -11,6 +11,7 @@ import hashlib
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,13 @@ def move_models(spark: SparkSession, data_dir: str, n: int = 45) -> tuple[dict,
     path = _registry(spark, data_dir, "moves", settings)
     if not models.models_exist(path):
         train = move_split(spark, data_dir, n).filter(F.col("split") == "train").cache()
-        fitted = {
-            "bull": models.fit_binary_gbt(train, "bull_30", settings["max_iter"], settings["depth"], settings["step"]),
-            "bear": models.fit_binary_gbt(train, "bear_30", settings["max_iter"], settings["depth"], settings["step"]),
-        }
+        # the two models are independent: fitting them from two threads lets
+        # Spark run both models' jobs at once instead of one after the other
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            futures = {label[:4]: pool.submit(models.fit_binary_gbt, train, label, settings["max_iter"],
+                                              settings["depth"], settings["step"])
+                       for label in ("bull_30", "bear_30")}
+            fitted = {name: f.result() for name, f in futures.items()}
         models.save_models(fitted, settings, path)
         train.unpersist()
     return models.load_models(path)
