@@ -42,6 +42,10 @@ QUERY_BLOCK = 256
 HASH_BUCKET_BITS = 10
 # relative slack on the cell bound, so rounding never skips a cell at the boundary
 BOUND_SLACK = 1e-9
+# size limit of the broadcast pivot table (all classes)
+PIVOT_TABLE_BYTES = 64 * 1024 * 1024
+# class-plan tables up to this many rows are broadcast; larger ones are shuffled
+BROADCAST_CLASS_ROWS = 100000
 
 CANDIDATE_SCHEMA = ("cid long, vkey long, cand_d array<double>, cand_n array<int>, "
                     "cand_v array<array<double>>")
@@ -197,6 +201,17 @@ def _routed_search(members: DataFrame, probes: DataFrame, k: int, probe_chunk: i
     )
 
 
+def pivot_budget(vectors: DataFrame, max_pivots: int, max_bytes: int = PIVOT_TABLE_BYTES) -> int:
+    """The pivot count per class that keeps the broadcast pivot table (classes x
+    pivots x vector length doubles) under ``max_bytes``. Fewer pivots only make
+    cells larger; the search stays exact."""
+    row = vectors.agg(F.count_distinct("cid").alias("c"), F.max(F.size("features")).alias("d")).first()
+    classes, dim = int(row["c"] or 0), int(row["d"] or 0)
+    if classes == 0 or dim == 0:
+        return max_pivots
+    return int(max(1, min(max_pivots, max_bytes // (classes * dim * 8))))
+
+
 def nearest_neighbours(vectors: DataFrame, k: int = 5, cell_rows: int = 2000, max_pivots: int = 4096,
                        probe_chunk: int = 4096, seed: int = 7) -> DataFrame:
     """Exact k nearest neighbours of each distinct vector within its class.
@@ -207,8 +222,8 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, cell_rows: int = 2000, ma
     the class holds fewer than k + 1 rows.
     """
     work_root(vectors.sparkSession)
-    pivots = _choose_pivots(vectors, cell_rows, max_pivots, seed)
-    # one row per class with at most max_pivots vectors: a bounded broadcast
+    pivots = _choose_pivots(vectors, cell_rows, pivot_budget(vectors, max_pivots), seed)
+    # one row per class, under PIVOT_TABLE_BYTES by pivot_budget: a checked broadcast
     pivots = F.broadcast(pivots)
     pdist = F.transform("pivots", lambda p: squared_distance(F.col("features"), p))
     placed = (
@@ -302,8 +317,12 @@ def smote(rows: DataFrame, label: str = "label", features: str = "features", gro
         .withColumn("_base", F.floor(F.col("_need") / F.col("_usable"))) \
         .withColumn("_rem", F.col("_need") - F.col("_base") * F.col("_usable")) \
         .filter(F.col("_need") > 0)
-    # one row per class: a bounded broadcast; only growing classes are searched
-    growing = vectors.join(F.broadcast(plan), class_cols)
+    # one row per class; broadcast when the class count is checked small. Only
+    # growing classes are searched.
+    plan = plan.checkpoint()
+    if plan.count() <= BROADCAST_CLASS_ROWS:
+        plan = F.broadcast(plan)
+    growing = vectors.join(plan, class_cols)
     nn = nearest_neighbours(growing.select("cid", "vkey", "features", "mult"), k=k, cell_rows=cell_rows,
                             max_pivots=max_pivots)
     seeds = _weighted_offsets(growing, seed)
