@@ -10,7 +10,6 @@ model with the wrong window length or label.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, MultilayerPerceptronClassifier,
                                        OneVsRest)
@@ -19,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.session import ensure_dir, local_path
+from barflow.session import is_directory, path_exists, read_text, write_text
 
 VEC = "_fv"
 
@@ -49,20 +48,16 @@ def save_models(models: dict, settings: dict, path: str) -> None:
     """Save named models with their settings in ``path``."""
     for name, m in models.items():
         m.write().overwrite().save(f"{path}/{name}")
-    ensure_dir(path)
-    with open(local_path(f"{path}/settings.json"), "w") as fh:
-        json.dump(settings, fh)
+    write_text(f"{path}/settings.json", json.dumps(settings))
 
 
 def load_models(path: str, names=("bull", "bear"), kind=GBTClassificationModel) -> tuple[dict, dict]:
-    with open(local_path(f"{path}/settings.json")) as fh:
-        settings = json.load(fh)
+    settings = json.loads(read_text(f"{path}/settings.json"))
     return {n: kind.load(f"{path}/{n}") for n in names}, settings
 
 
 def models_exist(path: str, names=("bull", "bear")) -> bool:
-    return all(os.path.isdir(local_path(f"{path}/{n}")) for n in names) and \
-        os.path.isfile(local_path(f"{path}/settings.json"))
+    return all(is_directory(f"{path}/{n}") for n in names) and path_exists(f"{path}/settings.json")
 
 
 def positive_probability(model, df: DataFrame, out: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import evaluation, features, neighbours, sampling
 from barflow.operators.frames import number_bars, number_sessions
-from barflow.session import ensure_dir, local_path, new_run_path
+from barflow.session import new_run_path, write_text
 from barflow.sources.bars import load_bars
 
 KEY = ["symbol", "ts"]
@@ -105,9 +105,7 @@ def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
     split = training_split(spark, data_dir).select(
         "symbol", "ts", "features", "bull_30", "bear_30", "bull_60", "bear_60", "split")
     split.write.mode("overwrite").partitionBy("split").parquet(f"{out}/table")
-    ensure_dir(out)
-    with open(local_path(f"{out}/settings.json"), "w") as fh:
-        json.dump(TRAINING_SETTINGS, fh)
+    write_text(f"{out}/settings.json", json.dumps(TRAINING_SETTINGS), spark)
     return spark.read.parquet(f"{out}/table").select(
         "symbol", "ts", "features", "bull_30", "bear_30", "bull_60", "bear_60", "split")
 

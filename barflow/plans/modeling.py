@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from barflow.operators import evaluation, features, models, sampling
 from barflow.operators.frames import number_bars
 from barflow.plans import features as feature_jobs
-from barflow.session import local_path, new_run_path, work_root
+from barflow.session import content_stamp, new_run_path, path_exists, work_root
 from barflow.sources.bars import load_bars
 from barflow.sources.tables import table_path
 
@@ -33,12 +33,7 @@ MOVE_SETTINGS = {**feature_jobs.TRAINING_SETTINGS, "labels": ["bull_30", "bear_3
 
 
 def _registry(spark: SparkSession, data_dir: str, kind: str, settings: dict) -> str:
-    src = table_path(data_dir, "price_bars")
-    try:
-        st = os.stat(src[5:] if src.startswith("file:") else src)
-        stamp = f"{st.st_size}-{int(st.st_mtime)}"
-    except OSError:
-        stamp = "remote"
+    stamp = content_stamp(table_path(data_dir, "price_bars"), spark)
     key = hashlib.sha1(json.dumps([os.path.abspath(data_dir), stamp, kind, settings], sort_keys=True,
                                   default=str).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/barflow/models/{kind}-{key}"
@@ -49,7 +44,7 @@ def move_split(spark: SparkSession, data_dir: str, n: int = 45) -> DataFrame:
     table beside the models and read back by every job that needs it."""
     settings = {**MOVE_SETTINGS, "window": n}
     path = f"{_registry(spark, data_dir, 'moves', settings)}/split"
-    if not os.path.exists(local_path(f"{path}/_SUCCESS")):
+    if not path_exists(f"{path}/_SUCCESS", spark):
         rows = feature_jobs.training_split(spark, data_dir, MOVE_SETTINGS["min_train_share"], n)
         rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

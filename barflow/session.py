@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,12 +51,64 @@ def new_run_path(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/barflow/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[5:] if path.startswith("file:") else path
+# Small driver-side file operations on the shared folder (markers, settings,
+# listings) go through Hadoop's FileSystem, so the same code works on local
+# disk, HDFS and object stores.
 
+def _filesystem(path: str, spark: SparkSession | None = None):
+    spark = spark or SparkSession.getActiveSession()
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
-def ensure_dir(path: str) -> str:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
+
+def path_exists(path: str, spark: SparkSession | None = None) -> bool:
+    fs, p = _filesystem(path, spark)
+    return bool(fs.exists(p))
+
+
+def is_directory(path: str, spark: SparkSession | None = None) -> bool:
+    fs, p = _filesystem(path, spark)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def list_names(path: str, spark: SparkSession | None = None) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it is missing)."""
+    fs, p = _filesystem(path, spark)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def make_dirs(path: str, spark: SparkSession | None = None) -> str:
+    fs, p = _filesystem(path, spark)
+    fs.mkdirs(p)
     return path
+
+
+def write_text(path: str, text: str, spark: SparkSession | None = None) -> None:
+    """Write (or replace) a small text file."""
+    fs, p = _filesystem(path, spark)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(path: str, spark: SparkSession | None = None) -> str:
+    fs, p = _filesystem(path, spark)
+    spark = spark or SparkSession.getActiveSession()
+    stream = fs.open(p)
+    try:
+        return str(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def content_stamp(path: str, spark: SparkSession | None = None) -> str:
+    """Total size and latest modification time of a file or folder, to tell
+    whether a stored input changed."""
+    fs, p = _filesystem(path, spark)
+    if not fs.exists(p):
+        return "missing"
+    return f"{fs.getContentSummary(p).getLength()}-{fs.getFileStatus(p).getModificationTime()}"

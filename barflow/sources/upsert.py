@@ -10,13 +10,12 @@ committed batch; replaying a half-applied batch is harmless.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from barflow.session import ensure_dir, local_path
+from barflow.session import is_directory, list_names, make_dirs, write_text
 from barflow.sources.bars import PRICE_COLUMNS, plain_symbol, split_valid
 
 BAR_KEY = ["symbol", "interval_min", "ts"]
@@ -55,10 +54,7 @@ def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _committed(root: str) -> set[str]:
-    path = local_path(f"{root}/_commits")
-    if not os.path.isdir(path):
-        return set()
-    return {name for name in os.listdir(path)}
+    return set(list_names(f"{root}/_commits"))
 
 
 def run_upsert(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -71,14 +67,14 @@ def run_upsert(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     # one row per load date: a small, bounded list that drives the batch loop
     batches = sorted(r["batch"].isoformat() for r in loads.select("batch").distinct().collect())
     table = f"{root}/table"
-    ensure_dir(f"{root}/_commits")
+    make_dirs(f"{root}/_commits", spark)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     done = _committed(root)
     for b in batches:
         if b in done:
             continue
         batch = loads.filter(F.col("batch") == F.lit(b).cast("date")).drop("batch")
-        if os.path.isdir(local_path(table)):
+        if is_directory(table, spark):
             stored = spark.read.parquet(table).join(batch.select("session").distinct(), "session", "left_semi")
         else:
             stored = spark.createDataFrame([], batch.withColumn("seen", F.array(F.col("loaded_at")))
@@ -87,8 +83,7 @@ def run_upsert(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
         staging = f"{root}/_staging/{b}"
         merged.write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).write.mode("overwrite").partitionBy("session").parquet(table)
-        with open(local_path(f"{root}/_commits/{b}"), "w") as fh:
-            fh.write("committed\n")
+        write_text(f"{root}/_commits/{b}", "committed\n", spark)
     final = spark.read.parquet(table)
     return final.select(*BAR_KEY[:2], "ts", *PRICE_COLUMNS, "volume", "loaded_at",
                         F.size("seen").cast("long").alias("versions"))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from barflow.session import local_path
+from barflow.session import is_directory
 from barflow.streaming.quotes import utc_instant
 
 # Exchange-local clock of the feed (UTC+05:30).
@@ -129,7 +128,7 @@ def score_batch(spark: SparkSession, models: dict, root: str):
         scored.write.mode("overwrite").parquet(f"{root}/scores/epoch={epoch}")
         new = alerts(scored)
         outbox = f"{root}/outbox"
-        if os.path.isdir(local_path(outbox)):
+        if is_directory(outbox, spark):
             sent = spark.read.parquet(outbox).filter(F.col("epoch") < epoch).select("token", "minute", "kind")
             new = new.join(sent, ["token", "minute", "kind"], "left_anti")
         new.write.mode("overwrite").parquet(f"{outbox}/epoch={epoch}")

@@ -82,3 +82,22 @@ def test_quote_records(spark):
         .withColumn("feed_time", F.timestamp_seconds("ft"))
     rec = quote_records(q).first().record
     assert rec == '{"token":7,"time":"2025-03-03 09:15:01","open":10.5}'
+
+
+def test_shared_folder_file_helpers(spark, tmp_path):
+    from barflow import session
+
+    root = f"file://{tmp_path}/area"
+    assert not session.path_exists(root, spark)
+    assert session.list_names(root, spark) == []
+    session.make_dirs(f"{root}/marks", spark)
+    assert session.is_directory(f"{root}/marks", spark)
+    session.write_text(f"{root}/marks/a", "one\n", spark)
+    session.write_text(f"{root}/marks/a", "two\n", spark)
+    session.write_text(f"{root}/settings.json", '{"k": 1}', spark)
+    assert session.read_text(f"{root}/marks/a", spark) == "two\n"
+    assert sorted(session.list_names(root, spark)) == ["marks", "settings.json"]
+    assert not session.is_directory(f"{root}/settings.json", spark)
+    stamp = session.content_stamp(f"{root}/marks", spark)
+    assert stamp.startswith("4-")
+    assert session.content_stamp(f"{root}/nothing", spark) == "missing"
