@@ -46,6 +46,14 @@ def fit_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.fit_channel(coded_bars(spark, data_dir))
 
 
+def trend_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the channel fitted only from its trend anchor on: the first
+    highest high when the series fell over its history, the first lowest low
+    when it rose (see ``channels.trend_anchor``)."""
+    return channels.fit_channel(coded_bars(spark, data_dir), anchor="trend").select(
+        "symbol", "anchor", *channels.CHANNEL_COLUMNS[1:])
+
+
 def _projected(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = coded_bars(spark, data_dir)
     return channels.project_channel(coded, channels.fit_channel(coded))
