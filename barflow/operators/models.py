@@ -33,6 +33,22 @@ def positive_weight(train: DataFrame, label: str) -> float:
     return float(row["n"]) / row["p"] if row["p"] else 1.0
 
 
+# rows of training vectors per partition (about 50 MB for 60 doubles a row)
+TRAINING_ROWS_PER_PARTITION = 100_000
+
+
+def training_input(rows: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
+    """Cache training rows in ``ceil(rows / rows_per_partition)`` partitions.
+
+    Iterative estimators run several jobs per boosting round or epoch, so on
+    small inputs the cost is per-task overhead; on large inputs the count keeps
+    partitions near the size the shuffle would choose anyway.
+    """
+    n = rows.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return rows.repartition(parts).cache()
+
+
 def fit_binary_gbt(train: DataFrame, label: str, max_iter: int = 40, depth: int = 4, step: float = 0.1,
                    subsample: float = 0.5, seed: int = 7) -> GBTClassificationModel:
     """Boosted trees for a 0/1 label, positives weighted by the class ratio."""

@@ -56,7 +56,7 @@ def move_models(spark: SparkSession, data_dir: str, n: int = 45) -> tuple[dict,
     settings = {**MOVE_SETTINGS, "window": n}
     path = _registry(spark, data_dir, "moves", settings)
     if not models.models_exist(path):
-        train = move_split(spark, data_dir, n).filter(F.col("split") == "train").cache()
+        train = models.training_input(move_split(spark, data_dir, n).filter(F.col("split") == "train"))
         # the two models are independent: fitting them from two threads lets
         # Spark run both models' jobs at once instead of one after the other
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -185,20 +185,30 @@ def direction_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
 def fit_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-class boosted stumps on open-ratio windows, scored on the test split."""
-    split = direction_split(spark, data_dir).cache()
+    split = models.training_input(direction_split(spark, data_dir))
     model = models.fit_direction_model(split.filter(F.col("split") == "train"), rounds=DIRECTION_ROUNDS)
     out = models.score_direction(model, split.filter(F.col("split") == "test"))
     return out.select("symbol", "ts", "prediction", "probability")
 
 
-def cross_validate(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = DIRECTION_ROUNDS) -> DataFrame:
-    """Ten-fold accuracy of the direction classifier: mean and population std."""
-    rows = sampling.stratified_folds(feature_jobs.direction_rows(spark, data_dir), k, 42).cache()
-    accs = []
-    for fold in range(k):
+def cross_validate(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = DIRECTION_ROUNDS,
+                   parallelism: int = 3) -> DataFrame:
+    """Ten-fold accuracy of the direction classifier: mean and population std.
+
+    Folds are fitted from ``parallelism`` threads at once, as Spark ML's own
+    cross-validator does, so the scheduler interleaves the folds' boosting
+    rounds instead of running them one after another. Each running fold
+    caches its own training copy, so memory grows with ``parallelism``.
+    """
+    rows = models.training_input(sampling.stratified_folds(feature_jobs.direction_rows(spark, data_dir), k, 42))
+
+    def fold_accuracy(fold: int) -> float:
         model = models.fit_direction_model(rows.filter(F.col("fold") != fold), rounds=rounds)
         scored = models.score_direction(model, rows.filter(F.col("fold") == fold))
-        accs.append(scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0])
+        return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        accs = list(pool.map(fold_accuracy, range(k)))
     rows.unpersist()
     mean = sum(accs) / k
     std = math.sqrt(sum((a - mean) ** 2 for a in accs) / k)
