@@ -34,7 +34,8 @@ MOVE_SETTINGS = {**feature_jobs.TRAINING_SETTINGS, "labels": ["bull_30", "bear_3
 
 def _registry(spark: SparkSession, data_dir: str, kind: str, settings: dict) -> str:
     stamp = content_stamp(table_path(data_dir, "price_bars"), spark)
-    key = hashlib.sha1(json.dumps([os.path.abspath(data_dir), stamp, kind, settings], sort_keys=True,
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(json.dumps([where, stamp, kind, settings], sort_keys=True,
                                   default=str).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/barflow/models/{kind}-{key}"
 
