@@ -36,8 +36,10 @@ from pyspark.sql.window import Window
 
 from barflow.session import work_root
 
-# queries compared with a cell's vectors at once inside a task
+# queries compared with a cell's vectors at once inside a task, and a bound on
+# the distance block (queries x cell vectors) so large cells stay within memory
 QUERY_BLOCK = 256
+BLOCK_ELEMENTS = 8_000_000
 # bucket bits for running sums over seeded hash order
 HASH_BUCKET_BITS = 10
 # relative slack on the cell bound, so rounding never skips a cell at the boundary
@@ -148,8 +150,9 @@ def _search_cell(k: int, members: pd.DataFrame, probes: pd.DataFrame) -> pd.Data
     cid = int(probes["cid"].iloc[0])
     keep = min(len(X), k + 8)
     out = {c: [] for c in cols}
-    for s in range(0, len(Q), QUERY_BLOCK):
-        q = Q[s:s + QUERY_BLOCK]
+    block = max(1, min(QUERY_BLOCK, BLOCK_ELEMENTS // len(X)))
+    for s in range(0, len(Q), block):
+        q = Q[s:s + block]
         approx = np.einsum("ij,ij->i", q, q)[:, None] + xx[None, :] - 2.0 * (q @ X.T)
         if keep < len(X):
             near = np.argpartition(approx, keep - 1, axis=1)[:, :keep]

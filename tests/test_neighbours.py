@@ -120,3 +120,23 @@ def test_smote_is_repeatable(spark):
     b = neighbours.smote(rows.repartition(7), groups=("grp",), seed=5).filter("synthetic")
     key = F.sort_array(F.collect_list(F.to_json(F.struct("grp", "label", "features"))))
     assert a.agg(key).first()[0] == b.agg(key).first()[0]
+
+
+def test_cell_search_same_for_any_block_size(monkeypatch):
+    import pandas as pd
+
+    rng = np.random.default_rng(1)
+    members = pd.DataFrame({
+        "vkey": np.arange(40, dtype="int64"),
+        "features": [list(v) for v in np.round(rng.normal(0, 1, (40, 4)), 1)],
+        "mult": rng.integers(1, 3, 40)})
+    probes = pd.DataFrame({
+        "cid": np.zeros(15, dtype="int64"), "vkey": np.arange(15, dtype="int64"),
+        "features": list(members["features"][:15]), "r": np.full(15, np.inf)})
+    wide = neighbours._search_cell(5, members, probes)
+    monkeypatch.setattr(neighbours, "BLOCK_ELEMENTS", 1)
+    narrow = neighbours._search_cell(5, members, probes)
+    assert wide["vkey"].tolist() == narrow["vkey"].tolist()
+    assert [list(x) for x in wide["cand_d"]] == [list(x) for x in narrow["cand_d"]]
+    assert [list(x) for x in wide["cand_n"]] == [list(x) for x in narrow["cand_n"]]
+    assert all(sum(n) == 5 for n in wide["cand_n"])
