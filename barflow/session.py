@@ -87,10 +87,16 @@ def make_dirs(path: str, spark: SparkSession | None = None) -> str:
 
 def write_text(path: str, text: str, spark: SparkSession | None = None) -> None:
     """Write (or replace) a small text file."""
+    write_bytes(path, text.encode("utf-8"), spark)
+
+
+def write_bytes(path: str, data: bytes, spark: SparkSession | None = None) -> None:
+    """Write (or replace) a file that fits into the driver's memory."""
     fs, p = _filesystem(path, spark)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        for at in range(0, len(data), 1 << 20):
+            out.write(bytearray(data[at:at + (1 << 20)]))
     finally:
         out.close()
 
