@@ -1,14 +1,13 @@
 """Near-duplicate documents: MinHash bands, sequential Bayesian pruning, exact checks.
 
 Documents with equal shingle sets are one from the start. The others are grouped by
-the bands of their MinHash signatures. Within a group no document is compared with
-all others: each meets the first of the group, then, where a group still spans
-several components, members at growing distances around a fixed circle. Pairs inside
-one component are skipped, so large groups cost little more than their size, and
-when the distances have covered the circle no pair of different components is left
-unseen. A pair's signatures are compared batch by batch; it is dropped as soon as the
-posterior probability of enough similarity falls below the chosen miss probability.
-Survivors are confirmed on their full shingle sets.
+the bands of their MinHash signatures, and each is compared with the first document
+of its groups. That settles most groups, also very large ones, with one comparison
+per document. Documents that are still apart from the rest of a group are then
+compared with that rest, block by block inside tasks, which return only the links
+that join components. A pair's signatures are compared batch by batch; it is dropped
+as soon as the posterior probability of enough similarity falls below the chosen miss
+probability. Survivors are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import math
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import add_columns, map_rows
@@ -30,9 +29,9 @@ BANDS, BAND_ROWS = 32, 4
 #: Signature values compared before each decision.
 BATCH = 32
 #: Chance to drop a pair that is similar enough, at each decision.
-MISS = 1e-9
-#: Factor by which the distances around the circle grow from round to round.
-REACH = 8
+MISS = 1e-7
+#: Documents of each side that a task compares at once.
+BLOCK = 1024
 
 _ASCII_LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 _MIX = np.random.default_rng(20).integers(1, 2**63, (2, BANDS * BAND_ROWS), np.uint64) | np.uint64(1)
@@ -72,9 +71,19 @@ def fewest_matches(compared: int, similarity: float, miss: float = MISS) -> int:
     return compared
 
 
+def _steps(similarity: float) -> list[tuple[int, int]]:
+    """Numbers of compared values, each with the fewest matches that let a pair go on."""
+    return [(n, fewest_matches(n, similarity)) for n in range(BATCH, BANDS * BAND_ROWS + 1, BATCH)]
+
+
+def _overlap(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(two) - both)
+
+
 def _promising(pairs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose signatures do not rule out enough similarity."""
-    steps = [(n, fewest_matches(n, similarity)) for n in range(BATCH, BANDS * BAND_ROWS + 1, BATCH)]
+    steps = _steps(similarity)
     left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sig_a"))
     right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("sig_b"))
 
@@ -103,9 +112,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         def check(a, b, set_a, set_b):
             kept = []
             for one, two, x, y in zip(*(c.to_pylist() for c in (a, b, set_a, set_b))):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
+                if _overlap(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent):
                     kept.append((one, two))
             return list(zip(*kept)) or [[], []]
 
@@ -114,40 +121,70 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_rows(pairs.join(left, "a").join(right, "b"), ["a", "b", "set_a", "set_b"], "a bigint, b bigint", start)
 
 
-def _circle(signatures: DataFrame) -> DataFrame:
-    """Members of each band group of two or more: ``grp``, ``id``, ``pos``, ``size``.
-
-    Positions follow a hash of the id. They are counted within 64 parts of a group
-    and then added up, so a large group is ranked by several tasks."""
+def _heads(signatures: DataFrame) -> DataFrame:
+    """Each document with the first document of every band group that both are in."""
     width = 4 * BAND_ROWS
     groups = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width))
                                  for i in range(BANDS)]))
-    members = signatures.select("id", groups.alias("grp")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(64)))
-    parts = members.groupBy("grp", "part").agg(F.count("*").alias("n"))
-    whole = Window.partitionBy("grp")
-    offsets = parts.select("grp", "part", F.sum("n").over(whole).alias("size"), (
-        F.sum("n").over(whole.orderBy("part")) - F.col("n")).alias("before")).where("size > 1")
-    rank = F.row_number().over(Window.partitionBy("grp", "part").orderBy(F.xxhash64("id"), "id"))
-    return members.join(offsets, ["grp", "part"]).select("grp", "id", (F.col("before") + rank - 1).alias("pos"), "size")
-
-
-def _next_pairs(members: DataFrame, low: int, high: int) -> DataFrame:
-    """Pairs of different components at distances above ``low`` up to ``high`` around
-    the circle of their group; distance 0 stands for the group's first member.
-
-    Only members outside the component of the group's first member look for partners:
-    all other pairs are in one component."""
-    first = members.where("pos = 0").select("grp", F.col("component").alias("main"), F.col("id").alias("head"))
-    seekers = members.join(first, "grp").where("component <> main")
-    if high == 0:
-        return seekers.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
-    reach = F.least(F.lit(high), F.floor(F.col("size") / 2)).cast("bigint")
-    steps = F.when(reach > low, F.sequence(F.lit(low + 1).cast("bigint"), reach)).otherwise(F.array().cast("array<bigint>"))
-    asked = seekers.withColumn("step", F.explode(F.flatten(F.array(steps, F.transform(steps, lambda s: -s))))) \
-        .select("grp", F.col("id").alias("one"), F.col("component").alias("mine"),
-                F.pmod(F.col("pos") + F.col("step"), F.col("size")).alias("pos"))
-    return asked.join(members, ["grp", "pos"]).where("component <> mine") \
-        .select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b")).distinct()
+    members = signatures.select("id", groups.alias("grp"))
+    heads = members.groupBy("grp").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    return members.join(heads, "grp").select("id", "head").distinct()
+
+
+def _open_blocks(heads: DataFrame, components: DataFrame) -> DataFrame:
+    """What is left to compare once documents are linked with the heads of their groups.
+
+    Documents that share a group are gathered under the component of its head. Those
+    outside that component (``seeks``) may still be linked with any other document
+    there. Both sides are cut into blocks, and every block of one meets every block of
+    the other, so a task never holds more than two blocks.
+    """
+    known = components.select("id", "component")
+    of_head = known.select(F.col("id").alias("head"), F.col("component").alias("main"))
+    rows = heads.join(of_head, "head", "left").join(known, "id", "left").select(
+        "id", F.coalesce("main", "head").alias("main"), F.coalesce("component", "id").alias("component")).distinct()
+    seeks = F.col("component") != F.col("main")
+    sizes = rows.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("n_all"),
+                                     F.ceil(F.count_if(seeks) / BLOCK).alias("n_seeking")).where("n_seeking > 0")
+    rows = rows.join(sizes, "main")
+
+    def dealt(side: DataFrame, own: str, other: str, seeking: bool) -> DataFrame:
+        return side.select("main", "id", "component", F.lit(seeking).alias("seeks"),
+                           F.pmod(F.xxhash64("id"), F.col(own)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other))
+
+    return dealt(rows, "n_all", "n_seeking", False).unionByName(dealt(rows.where(seeks), "n_seeking", "n_all", True))
+
+
+def _links_in_block(rows, steps: list[tuple[int, int]], percent: int):
+    """Links between the seeking and the other documents of a block, as few as join
+    the same components."""
+    import pandas as pd
+
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = x = parent.get(up, up)
+        return x
+
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), -1)
+    sets = [np.frombuffer(h, np.uint64) for h in rows["hashes"]]
+    sizes, ids, own = np.array([len(x) for x in sets]), rows["id"].tolist(), rows["component"].tolist()
+    others, links = np.flatnonzero(~rows["seeks"].to_numpy()), []
+    for i in np.flatnonzero(rows["seeks"].to_numpy()).tolist():
+        fits = 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+        left = others[fits]
+        for at, (n, least) in enumerate(steps):
+            before = steps[at - 1][0] if at else 0
+            same = (signatures[left, before:n] == signatures[i, before:n]).sum(axis=1) + (same[keep] if at else 0)
+            keep = same >= least
+            left = left[keep]
+        for j in left.tolist():
+            if root(own[i]) != root(own[j]) and _overlap(sets[i], sets[j], percent):
+                links.append((ids[i], ids[j]))
+                parent[root(own[i])] = root(own[j])
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -178,30 +215,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     filled = signed.where("doc_id is not null and set_key is not null")
     unique = save(filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")),
                   "unique")
-    members = save(_circle(unique.select("id", "signature")), "members")
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    heads = save(_heads(unique), "heads")
+    wanted = heads.select(F.col("id").alias("doc_id")).distinct()
     sets = save(add_columns(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), ["text"], "hashes binary",
                             lambda: lambda texts: [(shingles(t, shingle_words).tobytes(),) for t in texts])
                 .select(F.col("doc_id").alias("id"), "hashes").dropDuplicates(["id"]), "sets")
 
-    components = None
-    low, high, turn = 0, 0, 0
-    largest = members.agg(F.max("size")).first()[0] or 0
-    while largest:
-        current = members.where(F.col("size") > 2 * low)
-        current = current.withColumn("component", F.col("id")) if components is None else \
-            current.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = save(_next_pairs(current, low, high), f"pairs-{turn}")
-        found = save(_confirmed(_promising(pairs, unique, percent / 100), sets, percent), f"links-{turn}")
-        if not found.isEmpty():
-            known = components and components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-            components = connected_components(found.union(known) if known else found)
-        if high >= largest // 2:
-            break
-        low, high, turn = high, max(1, high * REACH), turn + 1
-    by_set = unique.select("set_key", "id")
-    if components is not None:
-        by_set = by_set.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("id"))
+    pairs = heads.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    to_heads = save(_confirmed(_promising(pairs, unique, percent / 100), sets, percent), "links_to_heads")
+    linked = connected_components(to_heads)
+    steps = _steps(percent / 100)
+    between = save(_open_blocks(heads, linked).join(unique, "id").join(sets, "id")
+                   .select("main", "n_all", "n_seeking", "id", "component", "seeks", "signature", "hashes")
+                   .groupBy("main", "n_all", "n_seeking")
+                   .applyInPandas(lambda rows: _links_in_block(rows, steps, percent), "a bigint, b bigint"), "links_between")
+    components = linked if between.isEmpty() else connected_components(
+        between.union(linked.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    by_set = unique.select("set_key", "id").join(components, "id", "left") \
+        .select("set_key", F.coalesce("component", "id").alias("id"))
     return signed.join(by_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id")).alias("component_id"))
 
