@@ -24,13 +24,14 @@ from barflow.llm.suffix_runs import decode, front_code, merge_runs
 from barflow.session import new_run_path
 from barflow.sources.tables import read_table
 
-SIZE, PIECE = 50, 20
+SIZE, PIECE = 50, 16
 #: A string around a piece holds at least this much on one of its sides.
 SIDE = (SIZE - PIECE) // 2
 #: Text per bucket of anchors; anchors and suffixes held by a task before it passes them on.
 BUCKET_BYTES, HELD_ANCHORS, HELD_SUFFIXES = 8 << 20, 1_000_000, 400_000
 
-_ANCHOR = np.dtype([("left", "<u4"), ("right", "<u4"), ("around", "<u4"), ("start", "<u4"), ("n", "u1")])
+_ANCHOR = np.dtype([("left", "<u4"), ("right", "<u4"), ("around", "<u4"), ("start", "<u4"), ("n", "u1"),
+                    ("back", "u1")])
 
 
 def _anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -43,13 +44,13 @@ def _anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         sides = [span_hashes(symbols, np.maximum(at + a, 0), np.minimum(at + b, end)) >> np.uint64(32)
                  for a, b in ((-SIDE, PIECE), (0, PIECE + SIDE))]
         around = span_hashes(symbols, first, first + n - 1 + SIZE) + mix((at - first).astype(np.uint64))
-        for name, values in zip(_ANCHOR.names, (*sides, around >> np.uint64(32), first, n)):
+        for name, values in zip(_ANCHOR.names, (*sides, around >> np.uint64(32), first, n, at - first)):
             out[name] = values
     return piece, out
 
 
 def _deal_anchors(n_buckets: int):
-    """Arrow batches of ``(doc_id, text)`` to ``(bucket, docs, anchors)``."""
+    """Arrow batches of ``(doc_id, text)`` to arrays of anchors per bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -59,11 +60,11 @@ def _deal_anchors(n_buckets: int):
             bucket = (mix(piece) % np.uint64(n_buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-            made = [(b, docs[at].tobytes(), rows[at].tobytes()) for b in range(n_buckets)
+            made = [(b, docs[at].tobytes(), *(rows[name][at].tobytes() for name in _ANCHOR.names)) for b in range(n_buckets)
                     if len(at := order[ends[b]:ends[b + 1]])]
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), (
-                pa.int64(), pa.binary(), pa.binary()))], ["bucket", "docs", "anchors"])
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64())
+                                               for i, c in enumerate(zip(*made))], ["bucket", "docs", *_ANCHOR.names])
 
         count = 0
         for batch in batches:
@@ -94,18 +95,23 @@ def _settle(rows):
     whose single strings must be compared."""
     import pandas as pd
 
-    x = np.frombuffer(b"".join(rows["anchors"]), _ANCHOR)
+    x = {name: np.frombuffer(b"".join(rows[name]), _ANCHOR[name]) for name in _ANCHOR.names}
     docs = np.frombuffer(b"".join(rows["docs"]), np.int64)
     left, right = x["left"].astype(np.uint64), x["right"].astype(np.uint64)
     kind = mix((left << np.uint64(32)) | right) ^ mix(x["around"].astype(np.uint64) + np.uint64(1))
     known = docs > _spread(kind, docs)[0]
-    unsure = np.zeros(len(x), bool)
+    unsure = []
     for side in (left, right):
         (low, high), (one, other) = _spread(side, docs), _spread(side, kind)
-        unsure |= (low != high) & (one != other)
-    keep = known | unsure
-    return pd.DataFrame({"doc_id": docs[keep], "start": x["start"][keep].astype(np.int64),
-                         "n": x["n"][keep].astype(np.int32), "bucket": int(rows["bucket"].iloc[0]), "open": ~known[keep]})
+        unsure.append((low != high) & (one != other))
+    # strings up to the middle one hold the left side, those from it on the right side
+    middle, n = x["back"].astype(np.int64) - SIDE, x["n"].astype(np.int64)
+    first = np.where(known | unsure[0], 0, np.maximum(middle, 0))
+    end = np.where(known | unsure[1], n, np.minimum(middle + 1, n))
+    keep = (known | unsure[0] | unsure[1]) & (first < end)
+    return pd.DataFrame({"doc_id": docs[keep], "start": x["start"][keep] + first[keep],
+                         "n": (end - first)[keep].astype(np.int32), "bucket": int(rows["bucket"].iloc[0]),
+                         "open": ~known[keep]})
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +129,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = strings[a:b]
             new = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]).any(axis=1)]))
             made.append((int(buckets[a]), *front_code(part[new]), np.diff(np.append(new, b - a)).astype("<u4").tobytes(),
-                         docs[a:b].tobytes(), starts[a:b].astype("<i8").tobytes()))
+                         docs[a:b].tobytes(), starts[a:b].astype("<u4").tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64())
                                            for i, c in enumerate(zip(*made))], schema)
 
@@ -168,19 +174,21 @@ def _merge_bucket(rows):
     close()
     hits = [d > np.repeat(np.array(low, np.int64), r) for d, low, r in zip(docs, lowest, repeats)]
     return pd.DataFrame({"doc_id": np.concatenate([d[h] for d, h in zip(docs, hits)]),
-                         "start": np.concatenate([np.frombuffer(s, "<i8")[h] for s, h in zip(rows["starts"], hits)])})
+                         "start": np.concatenate([np.frombuffer(s, "<u4")[h].astype(np.int64) for s, h in zip(rows["starts"], hits)])})
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``strings`` (``start``, ``n``: ``n`` strings of 50 bytes from byte
     ``start`` on) of documents with strings that a document with a smaller id has too.
 
-    ``doc_id`` must be unique and not null. Texts under 50 bytes, null ones too, have none.
+    ``doc_id`` must be unique; rows without one are ignored. Texts under 50 bytes, null
+    ones too, have none.
     """
     spark, path = docs.sparkSession, new_run_path(docs.sparkSession, "repeated_bytes")
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = docs.select("doc_id", "text")
     n_buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    docs.mapInArrow(_deal_anchors(n_buckets), "bucket bigint, docs binary, anchors binary").groupBy("bucket") \
+    docs.mapInArrow(_deal_anchors(n_buckets), ", ".join(
+        ["bucket bigint", "docs binary", *(f"`{name}` binary" for name in _ANCHOR.names)])).groupBy("bucket") \
         .applyInPandas(_settle, "doc_id bigint, start bigint, n int, bucket bigint, open boolean").write.parquet(path)
     found = spark.read.schema("doc_id bigint, start bigint, n int, bucket bigint, open boolean").parquet(path)
     asked = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "bucket")).alias("asked"))
@@ -212,7 +220,10 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
         return strip
 
-    return add_columns(docs.join(repeated_bytes(docs), "doc_id", "left"), ["text", "strings"],
+    # the same filter as in repeated_bytes, so that both joins share one exchange of the texts
+    found = docs.where("doc_id is not null").join(repeated_bytes(docs), "doc_id", "left")
+    alone = docs.where("doc_id is null").withColumn("strings", F.lit(None).cast(found.schema["strings"].dataType))
+    return add_columns(found.unionByName(alone), ["text", "strings"],
                        "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", start).drop("strings")
 
 
