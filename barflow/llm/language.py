@@ -20,7 +20,7 @@ from barflow.sources.tables import read_table
 UNKNOWN = "und"
 GRAMS = (5, 4, 3, 2, 1)
 #: Bounds of the model and of the labelled rows it is fitted on.
-TRAIN_DOCS, MAX_WORDS, MAX_GRAMS = 20_000, 100_000, 200_000
+TRAIN_DOCS, MAX_WORDS, MAX_GRAMS = 20_000, 40_000, 60_000
 #: Unseen words remembered per task.
 CACHE_WORDS = 500_000
 
@@ -65,12 +65,12 @@ class LanguageModel:
 
 def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
     """The ``most`` frequent keys of ``(key, lang, n)`` with smoothed log frequencies."""
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    top = counts.groupBy("key").agg(F.sum("n").alias("all"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by_lang")).orderBy(F.desc("all"), "key").limit(most)
-    size = np.array([totals.get(lang, 0) for lang in languages], float)
-    return {r["key"]: np.log((np.array([r["by_lang"].get(lang, 0) for lang in languages]) + 0.1) / (size + 1.0))
-            for r in top.collect()}
+    by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
+               for i, lang in enumerate(languages)]
+    top = counts.groupBy("key").agg(F.sum("n").alias("all"), *by_lang).orderBy(F.desc("all"), "key").limit(most) \
+        .drop("all").toPandas()
+    n = top.drop(columns="key").to_numpy(np.float32)
+    return dict(zip(top["key"], np.log((n + np.float32(0.1)) / (n.sum(axis=0) + 1))))
 
 
 def fit_language_model(labelled: DataFrame, train_docs: int = TRAIN_DOCS, max_words: int = MAX_WORDS,
