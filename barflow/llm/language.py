@@ -48,13 +48,14 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability of a typical
-        word; ``und`` and 0 for texts without letters or an empty model."""
-        words = _WORD.findall(text.lower()) if text else []
+        word; ``und`` and 0 for texts without letters or an empty model. Each word
+        counts once, so that one repeated all over a text doesn't decide."""
+        words = set(_WORD.findall(text.lower())) if text else set()
         if not words or not self.languages:
             return UNKNOWN, 0.0
         if len(self.seen) > CACHE_WORDS:
             self.seen.clear()
-        for word in set(words) - self.seen.keys() if len(words) > len(self.seen) else set(words):
+        for word in words:
             if word not in self.seen:
                 self.seen[word] = self.word_scores(word)
         mean = np.mean(list(map(self.seen.__getitem__, words)), axis=0)
@@ -69,8 +70,10 @@ def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict
                for i, lang in enumerate(languages)]
     top = counts.groupBy("key").agg(F.sum("n").alias("all"), *by_lang).orderBy(F.desc("all"), "key").limit(most) \
         .drop("all").toPandas()
-    n = top.drop(columns="key").to_numpy(np.float32)
-    return dict(zip(top["key"], np.log((n + np.float32(0.1)) / (n.sum(axis=0) + 1))))
+    n = top.drop(columns="key").to_numpy(np.float64)
+    size = n.sum(axis=0) + 1
+    # one floor for all languages: a word unseen in a small one must not look frequent there
+    return dict(zip(top["key"], np.log(n / size + 0.1 / size.max(initial=1)).astype(np.float32)))
 
 
 def fit_language_model(labelled: DataFrame, train_docs: int = TRAIN_DOCS, max_words: int = MAX_WORDS,
@@ -111,7 +114,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return add_columns(docs, ["text"], "lang_pred string, score double", start)
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """The documents in a recognisable language, with the columns they came with.
 
     The model is fitted on the documents' own ``lang`` labels. Documents without
