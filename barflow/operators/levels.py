@@ -120,7 +120,7 @@ def key_levels(levels: DataFrame, band: float = 0.05, gap: float = 0.01) -> Data
     ent = ent.withColumn("_cand", cand)
     strength = F.size(F.filter("_cand", lambda x: (x["i"] > F.col("_i"))
                                & ((x["p"] - F.col("price")) / F.col("price") < band)))
-    prev = F.lag("price", 1).over(order)
+    prev = F.lag("price", 1).over(Window.partitionBy("symbol").orderBy("_i"))  # equal prices in the order of _i
     keep = prev.isNull() | ((F.col("price") - prev) / prev > gap)
     return (
         ent.withColumn("strength", strength.cast("int")).withColumn("_keep", keep)

@@ -132,7 +132,3 @@ def vector_summary(rows: DataFrame, col: str = "features", head: int = 12) -> Da
     total = F.aggregate(col, F.lit(0.0), lambda a, x: a + x)
     first = F.aggregate(F.slice(col, 1, head), F.lit(0.0), lambda a, x: a + x)
     return rows.withColumn("total", total).withColumn("head12", first)
-
-
-def minmax_table(rows: DataFrame, col: str, keys=("symbol",)) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min(col).alias("lo"), F.max(col).alias("hi"))

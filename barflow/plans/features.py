@@ -146,11 +146,12 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def smote(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Max-scaled body windows of the training set with the 30-bar bull label,
-    each split (train and test) grown to balanced classes by SMOTE on the
-    exact 5 nearest same-class neighbours."""
+    its training rows grown to balanced classes by SMOTE on the 5 nearest
+    same-class neighbours. Test rows stay as they are."""
     rows = sampling.max_norm_rows(training_split(spark, data_dir, min_train_share=0.5))
     rows = rows.select("symbol", "ts", "split", F.col("scaled").alias("features"), F.col("bull_30").alias("label"))
-    return neighbours.smote(rows, label="label", features="features", groups=("split",), k=k, seed=seed)
+    grown = neighbours.smote(rows.where("split = 'train'"), groups=("split",), k=k, seed=seed)
+    return grown.unionByName(rows.where("split <> 'train'").withColumn("synthetic", F.lit(False)))
 
 
 def direction_rows(spark: SparkSession, data_dir: str) -> DataFrame:

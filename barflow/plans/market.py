@@ -140,8 +140,3 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.series_payload(_bars(spark, data_dir), n=100)
-
-
-def universe_scan_as_of(raw: DataFrame):
-    """Default scan clock: the latest bar start in the input, as a scalar subquery."""
-    return raw.agg(F.max("bar_ts")).scalar()

@@ -38,6 +38,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(WORK_DIR_KEY, None) or spark.conf.get("spark.checkpoint.dir", None) \
         or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="barflow-")
         spark.conf.set(WORK_DIR_KEY, root)

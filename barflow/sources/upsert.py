@@ -68,7 +68,6 @@ def run_upsert(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     batches = sorted(r["batch"].isoformat() for r in loads.select("batch").distinct().collect())
     table = f"{root}/table"
     make_dirs(f"{root}/_commits", spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     done = _committed(root)
     for b in batches:
         if b in done:
@@ -82,7 +81,8 @@ def run_upsert(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
         merged = merge_batch(stored, batch)
         staging = f"{root}/_staging/{b}"
         merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("session").parquet(table)
+        spark.read.parquet(staging).write.mode("overwrite").partitionBy("session") \
+            .option("partitionOverwriteMode", "dynamic").parquet(table)
         write_text(f"{root}/_commits/{b}", "committed\n", spark)
     final = spark.read.parquet(table)
     return final.select(*BAR_KEY[:2], "ts", *PRICE_COLUMNS, "volume", "loaded_at",

@@ -129,7 +129,8 @@ def score_batch(spark: SparkSession, models: dict, root: str):
         new = alerts(scored)
         outbox = f"{root}/outbox"
         if is_directory(outbox, spark):
-            sent = spark.read.parquet(outbox).filter(F.col("epoch") < epoch).select("token", "minute", "kind")
+            keys = new.select("token", "minute", "kind", F.lit(0).cast("long").alias("epoch")).schema
+            sent = spark.read.schema(keys).parquet(outbox).filter(F.col("epoch") < epoch).drop("epoch")
             new = new.join(sent, ["token", "minute", "kind"], "left_anti")
         new.write.mode("overwrite").parquet(f"{outbox}/epoch={epoch}")
         scored.unpersist()

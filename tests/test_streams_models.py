@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import models
 from barflow.plans import modeling, streams
-from barflow.session import new_run_path
+from barflow.session import make_dirs, new_run_path
 from barflow.streaming import bars as stream_bars
 from barflow.streaming import quotes
 
@@ -80,3 +80,17 @@ def test_move_split_is_disjoint_and_ordered(spark, sf001):
     earliest_test = split.filter("split = 'test'").agg(F.min("ts")).first()[0]
     assert latest_train <= earliest_test
     assert split.select("symbol", "ts").distinct().count() == split.count()
+
+
+def test_late_redelivery_after_a_stopped_first_epoch_is_stored_once(spark, sf001):
+    root = new_run_path(spark, "late-redelivery")
+    make_dirs(f"{root}/capture/epoch=0/_temporary", spark)  # what a stopped first epoch leaves
+    first = quotes.read_messages(spark, sf001).where("topic = 'quote'").orderBy("msg_id").limit(200).checkpoint()
+    again = first.withColumn("msg_id", F.col("msg_id") + 10_000_000) \
+        .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 HOUR"))
+    body = quotes.capture_batch(spark, root)
+    body(first, 0)
+    body(again, 1)
+    stored = spark.read.schema(quotes.CAPTURE_SCHEMA).parquet(f"{root}/capture")
+    assert stored.count() == stored.select("payload").distinct().count() > 100
+    assert stored.where("epoch = 1").count() == 0
