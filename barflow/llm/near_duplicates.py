@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.columns import add_columns, map_rows
 from barflow.llm.components import connected_components
+from barflow.llm.id_filter import mark_possible
 from barflow.session import new_run_path
 from barflow.sources.tables import read_table
 
@@ -217,7 +218,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                   "unique")
     heads = save(_heads(unique), "heads")
     wanted = heads.select(F.col("id").alias("doc_id")).distinct()
-    sets = save(add_columns(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), ["text"], "hashes binary",
+    possible = mark_possible(docs.select("doc_id", "text"), "doc_id", wanted, "possible").where("possible").drop("possible")
+    sets = save(add_columns(possible.join(wanted, "doc_id", "left_semi"), ["text"], "hashes binary",
                             lambda: lambda texts: [(shingles(t, shingle_words).tobytes(),) for t in texts])
                 .select(F.col("doc_id").alias("id"), "hashes").dropDuplicates(["id"]), "sets")
 
@@ -240,8 +242,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents with the smallest ``doc_id`` of their component, and those
     without shingles or id; the columns stay as they are."""
-    dropped = near_duplicates(docs, **options).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    path = new_run_path(docs.sparkSession, "near_duplicates")
+    near_duplicates(docs, **options).where("component_id <> doc_id").select("doc_id").write.parquet(path)
+    dropped = docs.sparkSession.read.schema(docs.select("doc_id").schema).parquet(path)
+    marked, columns = mark_possible(docs, "doc_id", dropped, "__possible"), [F.col(f"`{c}`") for c in docs.columns]
+    return marked.where("not __possible").select(*columns).union(
+        marked.where("__possible").join(dropped, "doc_id", "left_anti").select(*columns))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
