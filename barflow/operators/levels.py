@@ -106,8 +106,8 @@ def key_levels(levels: DataFrame, band: float = 0.05, gap: float = 0.01) -> Data
 
     Entries are sorted upward. ``strength`` counts later entries ``q`` with
     ``(q-p)/p < band``; an entry is kept when it is the lowest or lies more than
-    ``gap`` above the previous sorted entry, kept or not. The band is found with
-    a range frame on ``ln(price)`` (a constant width there), then tested exactly.
+    ``gap`` above the previous sorted entry, kept or not. The band is counted with
+    a range frame on ``ln(price)`` (a constant width there) and tested exactly at its edge.
     """
     ent = level_entries(levels)
     order = Window.partitionBy("symbol").orderBy("price")
@@ -115,11 +115,14 @@ def key_levels(levels: DataFrame, band: float = 0.05, gap: float = 0.01) -> Data
     scale = 1_000_000
     ent = ent.withColumn("_i", F.row_number().over(order)) \
         .withColumn("_lp", F.floor(F.log(F.col("price")) * scale).cast("long"))
-    wide = Window.partitionBy("symbol").orderBy("_lp").rangeBetween(0, math.ceil(math.log1p(band) * scale) + 2)
-    cand = F.collect_list(F.struct(F.col("_i").alias("i"), F.col("price").alias("p"))).over(wide)
-    ent = ent.withColumn("_cand", cand)
-    strength = F.size(F.filter("_cand", lambda x: (x["i"] > F.col("_i"))
-                               & ((x["p"] - F.col("price")) / F.col("price") < band)))
+    edge = math.ceil(math.log1p(band) * scale)
+    by_log = Window.partitionBy("symbol").orderBy("_lp")
+    # counted without a look at the prices, but for the few entries right at the band's edge
+    inside = F.count(F.lit(1)).over(by_log.rangeBetween(0, edge - 3)) \
+        - F.row_number().over(Window.partitionBy("symbol", "_lp").orderBy("_i"))
+    ent = ent.withColumn("_inside", inside) \
+        .withColumn("_edge", F.collect_list("price").over(by_log.rangeBetween(edge - 2, edge + 2)))
+    strength = F.col("_inside") + F.size(F.filter("_edge", lambda q: (q - F.col("price")) / F.col("price") < band))
     prev = F.lag("price", 1).over(Window.partitionBy("symbol").orderBy("_i"))  # equal prices in the order of _i
     keep = prev.isNull() | ((F.col("price") - prev) / prev > gap)
     return (
