@@ -13,11 +13,12 @@ from array import array
 
 import numpy as np
 
-#: Pieces remembered per Python worker (about 200 bytes each).
-CACHE_PIECES = 1_000_000
+#: Pieces and words remembered per Python worker (about 100 bytes each).
+CACHE_PIECES = 2_000_000
 
 # A space belongs to the piece that follows it; only before a non-space is it a sure border.
 _BORDER = re.compile(r" (?=\S)")
+_UNSURE = re.compile(r" (?!\S)")
 # Pieces made of these parts alone are cut here; each part is a word to the tokenizer.
 _LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", re.escape('!"#$%&()*+,-./:;<=>?@[]^_{|}~')
 _PART = re.compile(f" ?[{_LETTERS}]+| ?[{_SIGNS}]+|\n(?=[{_LETTERS}{_SIGNS}])")
@@ -27,6 +28,18 @@ _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _WRITTEN = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
+class _AfterSpace(dict):
+    """Ids of pieces that follow a space (keys are without it), found when first asked for."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = self.find(" " + piece)
+        return found
+
+
 class WordTokenizer:
     """``encode`` gives little-endian 32-bit ids, as ``bytes``, for each text."""
 
@@ -38,33 +51,37 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.lower = self._ids("A") == self._ids("a")
         self.spaced = self._ids(" a") != self._ids("a")
-        self.cache: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces = _AfterSpace(self._piece)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, part: str) -> bytes:
-        if (found := self.cache.get(part)) is None:
+        if (found := self.words.get(part)) is None:
             word = part if self.spaced else part.strip()
             word = word.lower() if self.lower else word
             if not word.isalnum() or not word.isascii():
                 word = word.encode().decode("latin-1").translate(_WRITTEN)
-            found = self.cache[part] = array("I", [t.id for t in self.model.tokenize(word)]).tobytes() if word else b""
+            found = self.words[part] = array("I", [t.id for t in self.model.tokenize(word)]).tobytes() if word else b""
         return found
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.cache) + len(pieces) > CACHE_PIECES:
-            self.cache.clear()
-        for piece in pieces:
-            if piece not in self.cache:
-                self.cache[piece] = b"".join(map(self._word, _PART.findall(piece))) if _PLAIN.fullmatch(piece) \
-                    and "<|" not in piece else self._ids(piece)
+    def _piece(self, piece: str) -> bytes:
+        if piece[1:].isalpha() and piece.isascii() and (piece[0] == " " or piece[0].isalpha()):
+            return self._word(piece)
+        if _PLAIN.fullmatch(piece) and "<|" not in piece:
+            return b"".join(map(self._word, _PART.findall(piece)))
+        return self._ids(piece) if piece else b""
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [_BORDER.sub("\0 ", t).split("\0") if t and "\0" not in t else [t or ""] for t in texts]
-        self._learn({p for pieces in split for p in pieces})
-        get = self.cache.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in split]
+        found, get = [], self.pieces.__getitem__
+        for text in texts:
+            if len(self.pieces) + len(self.words) > CACHE_PIECES:
+                self.pieces.clear()
+                self.words.clear()
+            first, *others = _BORDER.split(text or "") if _UNSURE.search(text or "") else (text or "").split(" ")
+            found.append(self._piece(first) + b"".join(map(get, others)))
+        return found
 
 
 _loaded: dict[str, WordTokenizer] = {}
