@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.llm import (chat, decontamination, language, near_duplicates, packing, quality, repeated_bytes,
-                         repeated_passages, suffix_runs, token_store, urls)
+from barflow.llm import (chat, decontamination, id_filter, language, near_duplicates, packing, quality,
+                         repeated_bytes, repeated_passages, suffix_runs, token_store, urls)
 from barflow.session import new_run_path
 
 DOCS = "doc_id bigint, text string, score string, start string"
@@ -85,6 +85,16 @@ def test_near_duplicates_form_components(docs):
     assert kept.columns == docs.columns and set(rows(kept)) == set(found) - {4, 6, 7}
 
 
+def test_no_wanted_id_is_filtered_out(spark):
+    df = spark.createDataFrame([(i, i) for i in range(500)] + [(None, -1)], "doc_id int, `odd.name` int")
+    ids = spark.range(0, 500, 50)
+    marked = id_filter.mark_possible(df, "doc_id", ids, "possible")
+    found = {r["doc_id"] for r in marked.where("possible").collect()}
+    assert marked.columns == [*df.columns, "possible"] and marked.count() == 501
+    assert set(range(0, 500, 50)) <= found and len(found) < 50
+    assert id_filter.mark_possible(df, "doc_id", ids.where("false"), "possible").where("possible").count() == 0
+
+
 def test_links_are_found_beyond_the_first_of_a_group(spark):
     words = sentence(9, 300).split()
     made = [" ".join(words[:i * 9] + words[i * 9 + 9:]) for i in range(12)]  # neighbours differ little, ends much
