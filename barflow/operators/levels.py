@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from barflow.operators.frames import across_sessions
+from barflow.operators.frames import across_sessions, session_window
 
 
-def pivot_codes(numbered: DataFrame, before: int = 2, after: int = 2, marker_eps: float = 0.001) -> DataFrame:
+def pivot_codes(numbered: DataFrame, before: int = 2, after: int = 2, marker_eps: float = 0.001,
+                within_session: bool = False) -> DataFrame:
     """Swing pivot code per bar: 1 if its low is the frame minimum, 2 if its high
     is the frame maximum, 3 if both, else 0.
 
     The frame is the bar with ``before`` bars before and ``after`` after it,
-    across sessions; ties count and an incomplete frame gives 0. ``marker`` is
+    across sessions (or ``within_session``); ties count and an incomplete frame gives 0. ``marker`` is
     the chart price for codes 1 and 2.
     """
     def compute(df, w):
@@ -27,7 +28,8 @@ def pivot_codes(numbered: DataFrame, before: int = 2, after: int = 2, marker_eps
         code = F.when(~full, 0).otherwise(
             F.when(is_low, 1).otherwise(0) + F.when(is_high, 2).otherwise(0))
         return df.withColumn("code", code.cast("int"))
-    out = across_sessions(numbered, before, after, compute)
+    out = compute(numbered, session_window()) if within_session \
+        else across_sessions(numbered, before, after, compute)
     marker = (F.when(F.col("code") == 1, F.col("low") - marker_eps)
               .when(F.col("code") == 2, F.col("high") + marker_eps))
     return out.withColumn("marker", marker)

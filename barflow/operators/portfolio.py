@@ -147,3 +147,22 @@ def catalog_violations(strategies: DataFrame, portfolios: DataFrame, allocations
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def strategy_exposure(strategies: DataFrame, portfolios: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Portfolios, users and money that follow each strategy.
+
+    Of repeated allocations of one strategy in one portfolio only the latest counts,
+    and only if it is active.
+    """
+    latest = allocations.groupBy("portfolio_id", "strategy_id").agg(
+        F.max_by(F.struct("allocation", "is_active"), F.struct("last_rebalance", "allocation_id")).alias("a"))
+    money = F.coalesce(F.col("balance"), F.lit(0)) * F.col("a.allocation")
+    held = latest.where("a.is_active").join(portfolios.select("portfolio_id", "user_id", "balance"), "portfolio_id") \
+        .groupBy("strategy_id").agg(F.count("*").alias("portfolios"), F.count_distinct("user_id").alias("users"),
+                                    F.sum(money).alias("amount"))
+    percent = F.lit("0.01").cast("decimal(3,2)")
+    return strategies.select("strategy_id", "name").join(held, "strategy_id", "left").select(
+        "strategy_id", "name", F.coalesce("portfolios", F.lit(0)).cast("bigint").alias("portfolios"),
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
+        F.coalesce(F.col("amount") * percent, F.lit(0)).cast("decimal(38,6)").alias("amount"))

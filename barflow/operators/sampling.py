@@ -53,31 +53,19 @@ def time_split(numbered: DataFrame, fraction: float = 0.9) -> DataFrame:
     return df.withColumn("split", split).drop("_m")
 
 
-def tail_split(rows: DataFrame, test_rows: int = 24000, min_train_share: float = 0.0) -> DataFrame:
-    """The last ``test_rows`` rows by ``(ts, symbol)`` are 'test', the rest 'train'.
+def session_split(rows: DataFrame, one_in: int = 10) -> DataFrame:
+    """Of the distinct sessions among the rows, the latest ``ceil(n / one_in)`` are
+    'test' for every symbol, the earlier ones 'train'; a lone session is 'train'.
 
-    ``min_train_share`` keeps at least that share of rows for training when
-    the table is small. A row's global position is built from counts per
-    timestamp (offsets within a day) and per day (offsets overall); rows are
-    only ranked among those sharing one timestamp.
+    Labels end with their session, so no training label looks into the test span.
     """
-    df = rows.withColumn("_d", F.to_date("ts"))
-    per_ts = df.groupBy("_d", "ts").agg(F.count(F.lit(1)).alias("_tn"))
-    per_ts = per_ts.withColumn(
-        "_toff", F.sum("_tn").over(Window.partitionBy("_d").orderBy("ts")) - F.col("_tn"))
-    per_day = per_ts.groupBy("_d").agg(F.sum("_tn").alias("_dn"))
-    per_day = per_day.withColumn("_doff", F.sum("_dn").over(Window.orderBy("_d")) - F.col("_dn")) \
-        .withColumn("_n", F.sum("_dn").over(Window.partitionBy()))
-    offsets = per_ts.join(per_day, "_d").select("_d", "ts", (F.col("_doff") + F.col("_toff")).alias("_off"), "_n")
-    df = df.join(offsets, ["_d", "ts"])
-    within = Window.partitionBy("ts").orderBy("symbol")
-    pos = F.col("_off") + F.row_number().over(within) - 1
-    n_test = F.least(F.lit(test_rows), F.col("_n") - F.ceil(F.col("_n") * min_train_share))
-    return (
-        df.withColumn("_pos", pos)
-        .withColumn("split", F.when(F.col("_pos") >= F.col("_n") - n_test, "test").otherwise("train"))
-        .drop("_d", "_off", "_n", "_pos")
-    )
+    df = rows.withColumn("_day", F.to_date("ts"))
+    days = df.select("_day").distinct()
+    n = F.count(F.lit(1)).over(Window.partitionBy())
+    held = F.when(n > 1, F.ceil(n / one_in)).otherwise(0)
+    split = F.when(F.row_number().over(Window.orderBy(F.desc("_day"))) <= held, "test").otherwise("train")
+    # one row per calendar day: a bounded broadcast
+    return df.join(F.broadcast(days.withColumn("split", split)), "_day").drop("_day")
 
 
 def random_split(rows: DataFrame, test: float = 0.2, seed: int = 42, keys=KEY) -> DataFrame:

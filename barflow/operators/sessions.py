@@ -152,3 +152,31 @@ def series_payload(bars: DataFrame, n: int = 100) -> DataFrame:
         F.to_json(F.transform("r", lambda x: x["close"])).alias("closes"),
         F.to_json(F.transform("r", lambda x: x["volume"])).alias("volumes"),
     )
+
+
+def gap_report(bars: DataFrame) -> DataFrame:
+    """How many minutes of each session a symbol lacks, and where.
+
+    A session's minutes are those that any symbol has. Every symbol is reported for
+    every session of ``bars``, also where it has no bar at all.
+    """
+    own = bars.select("symbol", "session", "ts").distinct()
+    minutes = own.select("session", "ts").distinct().withColumn(
+        "_i", F.row_number().over(Window.partitionBy("session").orderBy("ts")) - 1)
+    calendar = minutes.groupBy("session").agg(F.array_sort(F.collect_list("ts")).alias("_minutes"))
+    before = F.lag("_i", 1, -1).over(Window.partitionBy("symbol", "session").orderBy("ts"))
+    gap = F.col("_i") - F.col("_before") - 1
+    held = own.join(minutes, ["session", "ts"]).withColumn("_before", before).groupBy("symbol", "session").agg(
+        F.count("*").alias("_n"), F.max("_i").alias("_last"), F.count_if(gap > 0).alias("_gaps"),
+        F.max(gap).alias("_longest"), F.min(F.when(gap > 0, F.col("_before") + 1)).alias("_first"))
+    # one array with the days of the calendar, for each symbol
+    days = own.agg(F.collect_set("session")).scalar()
+    pairs = own.select("symbol").distinct().withColumn("session", F.explode(days))
+    expected = F.size("_minutes").cast("bigint")
+    tail = expected - 1 - F.coalesce("_last", F.lit(-1))
+    first = F.coalesce("_first", F.when(tail > 0, F.coalesce("_last", F.lit(-1)) + 1))
+    return pairs.join(calendar, "session").join(held, ["symbol", "session"], "left").select(
+        "symbol", "session", expected.alias("expected"), (expected - F.coalesce("_n", F.lit(0))).alias("missing"),
+        (F.coalesce("_gaps", F.lit(0)) + (tail > 0).cast("bigint")).alias("gaps"),
+        F.greatest(F.coalesce("_longest", F.lit(0)), tail).cast("bigint").alias("longest_gap"),
+        F.get("_minutes", first.cast("int")).alias("first_missing"))

@@ -61,3 +61,7 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         df.join(bad, df[ids[name]] == bad["row_id"]).drop("row_id") \
             .write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
     return found
+
+
+def strategy_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.strategy_exposure(*(_t(spark, data_dir, t) for t in ("strategies", "portfolios", "allocations")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barflow.operators import candles, channels, levels
 from barflow.operators.frames import number_bars
@@ -81,8 +82,16 @@ def _flagged_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.project_channel(flagged, channels.fit_channel(coded))
 
 
-def channel_breakout(spark: SparkSession, data_dir: str, multiple: float = 7.0) -> DataFrame:
-    return channels.channel_breakout(_flagged_projection(spark, data_dir), multiple=multiple)
+def channel_breakout(spark: SparkSession, data_dir: str, from_hour: int = 13, multiple: float = 0.5) -> DataFrame:
+    """Per session, the first confirmed breakout of the channel that its bars before
+    ``from_hour`` form; the confirming bar needs ``multiple`` times their peak volume."""
+    keys = ("symbol", "session")
+    numbered = _numbered(spark, data_dir)
+    flagged = candles.candle_flags(numbered).withColumn("seq", F.col("session_seq"))
+    morning = numbered.where(F.hour("ts") < from_hour).withColumn("seq", F.col("session_seq"))
+    fitted = channels.fit_channel(levels.pivot_codes(morning, 2, 2, within_session=True), keys)
+    later = channels.project_channel(flagged.where(F.hour("ts") >= from_hour), fitted, keys)
+    return channels.channel_breakout(later, multiple, "confirm", keys=keys, first_seq=0)
 
 
 def channel_breakdown_screen(spark: SparkSession, data_dir: str) -> DataFrame:

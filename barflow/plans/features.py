@@ -21,7 +21,7 @@ TRAINING_SETTINGS = {
     "label_points": 100.0,
     "horizons": [30, 60],
     "scope": "session",
-    "test_rows": 24000,
+    "test_one_in": 10,
 }
 
 
@@ -93,13 +93,12 @@ def training_rows(spark: SparkSession, data_dir: str, n: int = 45) -> DataFrame:
     return win.join(labs, KEY)
 
 
-def training_split(spark: SparkSession, data_dir: str, min_train_share: float = 0.0, n: int = 45) -> DataFrame:
-    rows = training_rows(spark, data_dir, n)
-    return sampling.tail_split(rows, TRAINING_SETTINGS["test_rows"], min_train_share)
+def training_split(spark: SparkSession, data_dir: str, n: int = 45) -> DataFrame:
+    return sampling.session_split(training_rows(spark, data_dir, n), TRAINING_SETTINGS["test_one_in"])
 
 
 def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job: body windows plus move labels, the last rows by time held out,
+    """Whole job: body windows plus move labels, the latest tenth of the sessions held out,
     written as a table with its settings stored beside it."""
     out = new_run_path(spark, "training_set")
     split = training_split(spark, data_dir).select(
@@ -148,7 +147,7 @@ def smote(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> Dat
     """Max-scaled body windows of the training set with the 30-bar bull label,
     its training rows grown to balanced classes by SMOTE on the 5 nearest
     same-class neighbours. Test rows stay as they are."""
-    rows = sampling.max_norm_rows(training_split(spark, data_dir, min_train_share=0.5))
+    rows = sampling.max_norm_rows(training_split(spark, data_dir))
     rows = rows.select("symbol", "ts", "split", F.col("scaled").alias("features"), F.col("bull_30").alias("label"))
     grown = neighbours.smote(rows.where("split = 'train'"), groups=("split",), k=k, seed=seed)
     return grown.unionByName(rows.where("split <> 'train'").withColumn("synthetic", F.lit(False)))

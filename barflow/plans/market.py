@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barflow.operators import candles, indicators, sessions, signals
 from barflow.operators.frames import number_bars
-from barflow.sources.bars import load_bars
+from barflow.session import new_run_path
+from barflow.sources.bars import latest_load, load_bars
 from barflow.sources.tables import read_table
 
 
@@ -140,3 +141,32 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.series_payload(_bars(spark, data_dir), n=100)
+
+
+def bar_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and session, the minutes that its bar history lacks."""
+    return sessions.gap_report(load_bars(spark, data_dir, interval=1))
+
+
+def universe_history(spark: SparkSession, data_dir: str, symbols: list[str] | None = None, interval: int = 5,
+                     start: str | None = None, end: str | None = None, period: int = 5) -> DataFrame:
+    """Bars of the listed symbols (default: all instruments) from ``start`` to ``end``,
+    or of the latest ``period`` dates if neither is given. Listed symbols without a
+    bar in the span are written as a table beside the run."""
+    if symbols is None:
+        listed = read_table(spark, data_dir, "instruments").select("symbol").distinct()
+    else:
+        listed = spark.createDataFrame([(s,) for s in symbols], "symbol string").distinct()
+    raw = read_table(spark, data_dir, "price_bars").where(F.col("interval_min") == interval)
+    if start is None and end is None:
+        latest = raw.select(F.to_date("bar_ts").alias("day")).distinct().orderBy(F.desc("day")).limit(period)
+        start = latest.agg(F.min("day")).first()[0]
+    # plain comparisons of the stored time, so that the scan can skip files
+    if start is not None:
+        raw = raw.where(F.col("bar_ts") >= F.lit(str(start)).cast("timestamp_ntz"))
+    if end is not None:
+        raw = raw.where(F.col("bar_ts") < F.date_add(F.lit(str(end)).cast("date"), 1).cast("timestamp_ntz"))
+    found = latest_load(raw).join(listed, "symbol", "left_semi")
+    out = new_run_path(spark, "universe_history")
+    listed.join(found, "symbol", "left_anti").write.parquet(f"{out}/without_bars")
+    return number_bars(found).select("symbol", "ts", "session", "seq", "open", "high", "low", "close", "volume")

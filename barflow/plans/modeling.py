@@ -26,9 +26,9 @@ from barflow.sources.tables import table_path
 
 KEY = ["symbol", "ts"]
 
-# Move classifiers: body windows of 45 bars, 100-point moves; the hold-out is
-# the last 24,000 rows but never more than half of them.
-MOVE_SETTINGS = {**feature_jobs.TRAINING_SETTINGS, "labels": ["bull_30", "bear_30"], "min_train_share": 0.5,
+# Move classifiers: body windows of 45 bars, 100-point moves; the latest tenth of
+# the sessions is held out.
+MOVE_SETTINGS = {**feature_jobs.TRAINING_SETTINGS, "labels": ["bull_30", "bear_30"],
                  "max_iter": 40, "depth": 4, "step": 0.1}
 
 
@@ -46,7 +46,7 @@ def move_split(spark: SparkSession, data_dir: str, n: int = 45) -> DataFrame:
     settings = {**MOVE_SETTINGS, "window": n}
     path = f"{_registry(spark, data_dir, 'moves', settings)}/split"
     if not path_exists(f"{path}/_SUCCESS", spark):
-        rows = feature_jobs.training_split(spark, data_dir, MOVE_SETTINGS["min_train_share"], n)
+        rows = feature_jobs.training_split(spark, data_dir, n)
         rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -72,6 +72,13 @@ def clean_bars(raw: DataFrame, interval: int | None = 1) -> DataFrame:
     )
 
 
+def latest_load(raw: DataFrame) -> DataFrame:
+    """The latest load of each ``(symbol, ts)``; a bar goes if that lacks a price."""
+    row = F.max_by(F.struct(*PRICE_COLUMNS, "volume"), "loaded_at").alias("row")
+    return raw.groupBy(plain_symbol(F.col("symbol")).alias("symbol"), F.col("bar_ts").alias("ts")).agg(row) \
+        .select("symbol", "ts", F.to_date("ts").alias("session"), "row.*").where(~any_price_missing())
+
+
 def load_bars(spark, data_dir: str, interval: int | None = 1) -> DataFrame:
     from barflow.sources.tables import read_table
 

@@ -216,15 +216,28 @@ def test_sampling_is_exact_and_partition_free(spark):
     assert {tuple(r) for r in s1} == {tuple(r) for r in s2}
 
 
-def test_tail_split_counts(spark):
-    rows = [(f"S{i % 3}", dt.datetime(2025, 1, 1 + i // 50) + dt.timedelta(minutes=i % 50)) for i in range(300)]
+def test_session_split_holds_out_the_latest_sessions(spark):
+    rows = [(symbol, dt.datetime(2025, 1, 1 + day, 10)) for day in range(11) for symbol in ("AAA", "BBB")]
     df = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz")
-    out = sampling.tail_split(df, 40).collect()
-    test = sorted((r.ts, r.symbol) for r in out if r.split == "test")
-    allk = sorted((r.ts, r.symbol) for r in out)
-    assert test == allk[-40:]
-    half = sampling.tail_split(df, 1000, 0.5)
-    assert half.filter("split = 'test'").count() == 150
+    split = {(r.symbol, r.ts.day): r.split for r in sampling.session_split(df).collect()}
+    assert len(split) == 22
+    assert {day for (_, day), part in split.items() if part == "test"} == {10, 11}
+    assert {r.split for r in sampling.session_split(df.limit(1)).collect()} == {"train"}
+
+
+def test_channel_breakout_counts_once_per_session(spark):
+    # a strong green bar leaves a falling channel; the volume test moves to the confirming bar
+    flags = ("pin_bull", "engulf_bull", "swing_bull", "pin_bear", "engulf_bear", "swing_bear")
+    def bar(day, seq, o, c, volume, confirms):
+        return ("AAA", dt.date(2025, 1, day), dt.datetime(2025, 1, day, 13, seq), seq, float(o), max(o, c) + 0.1,
+                min(o, c) - 0.1, float(c), volume, 10.0, 5.0, -0.1, -0.2, 100, confirms, *[None] * 5)
+    rows = [bar(1, 0, 8, 9, 90, True), bar(1, 1, 8, 12, 10, True), bar(1, 2, 12, 13, 60, True), bar(1, 3, 13, 14, 90, True),
+            bar(2, 0, 8, 12, 50, True), bar(2, 1, 12, 13, 90, None)]
+    df = spark.createDataFrame(rows, "symbol string, session date, ts timestamp_ntz, seq int, open double, high double, "
+                               "low double, close double, volume long, upper double, lower double, sh double, sl double, "
+                               "max_vol long, " + ", ".join(f"{f} boolean" for f in flags))
+    found = channels.channel_breakout(df, 0.5, "confirm", keys=("symbol", "session"), first_seq=0).collect()
+    assert [(r.session.day, r.ts.minute, r.direction, r.price) for r in found] == [(1, 2, "up", 13.0)]
 
 
 def test_nearest_levels_lookup(spark):
