@@ -14,19 +14,23 @@ SLICE_ROWS = 256
 
 
 def add_columns(df: DataFrame, read: list[str], schema: str,
-                start: Callable[[], Callable[..., list[tuple]]]) -> DataFrame:
+                start: Callable[[], Callable[..., list[tuple]]], drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns of ``schema`` derived from the columns ``read``.
 
     ``start()`` runs once per task and returns ``fn(*columns)``, which takes one
     Python list per column of ``read`` and returns one tuple per row. All other
-    columns pass through untouched; an input column that has the name of a new
-    one is replaced by it.
+    columns pass through untouched, but for those in ``drop``, which are only read;
+    an input column that has the name of a new one is replaced by it.
     """
     new = T._parse_datatype_string(schema)
-    names = {f.name.lower() for f in new}
-    kept = [f for f in df.schema if f.name.lower() not in names]
-    source = df.select(*[df[f"`{f.name}`"] for f in kept],
-                       *[df[c].alias(f"__read_{i}") for i, c in enumerate(read)])
+    gone = {f.name.lower() for f in new} | {c.lower() for c in drop}
+    kept = [f for f in df.schema if f.name.lower() not in gone]
+    # a column that is both read and kept is sent once
+    sent = [f.name for f in kept]
+    only_read = [c for c in read if c not in sent]
+    places = [(sent + only_read).index(c) for c in read]
+    source = df.select(*[df[f"`{c}`"] for c in sent],
+                       *[df[f"`{c}`"].alias(f"__read_{i}") for i, c in enumerate(only_read)])
     types = [to_arrow_type(f.dataType) for f in new]
     n_kept = len(kept)
     out_names = [f.name for f in kept] + [f.name for f in new]
@@ -36,7 +40,7 @@ def add_columns(df: DataFrame, read: list[str], schema: str,
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                rows = fn(*[part.column(n_kept + i).to_pylist() for i in range(len(read))])
+                rows = fn(*[part.column(i).to_pylist() for i in places])
                 made = [pa.array([r[i] for r in rows], type=t) for i, t in enumerate(types)]
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in range(n_kept)] + made, out_names)
 

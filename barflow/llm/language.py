@@ -21,8 +21,8 @@ UNKNOWN = "und"
 GRAMS = (5, 4, 3, 2, 1)
 #: Bounds of the model and of the labelled rows it is fitted on.
 TRAIN_DOCS, MAX_WORDS, MAX_GRAMS = 20_000, 40_000, 60_000
-#: Unseen words remembered per task.
-CACHE_WORDS = 500_000
+#: Words whose scores a task remembers.
+CACHE_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -33,7 +33,9 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
+    #: Rows of ``table`` with the scores of words met so far.
+    seen: dict[str, int] = field(default_factory=dict)
+    table: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
 
     def word_scores(self, word: str) -> np.ndarray:
         """Log frequencies of ``word``, or of its longest known n-grams on average."""
@@ -43,9 +45,24 @@ class LanguageModel:
         for n in GRAMS:
             hits = [g for i in range(len(padded) - n + 1) if (g := self.grams.get(padded[i:i + n])) is not None]
             if hits:
-                return np.mean(hits, axis=0)
+                return sum(hits) / len(hits)
         return np.zeros(len(self.languages))
 
+    def scores(self, words: set[str]) -> np.ndarray:
+        """One row of :meth:`word_scores` per word."""
+        if len(self.seen) + len(words) > len(self.table):
+            self.seen.clear()
+            if len(words) > len(self.table):
+                self.table = np.zeros((max(CACHE_WORDS, len(words)), len(self.languages)), np.float32)
+        rows = []
+        for word in words:
+            if (row := self.seen.get(word)) is None:
+                row = len(self.seen)
+                self.table[row] = self.word_scores(word)
+                self.seen[word] = row
+            rows.append(row)
+        return self.table[rows]
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability of a typical
         word; ``und`` and 0 for texts without letters or an empty model. Each word
@@ -53,12 +70,7 @@ class LanguageModel:
         words = set(_WORD.findall(text.lower())) if text else set()
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self.seen) > CACHE_WORDS:
-            self.seen.clear()
-        for word in words:
-            if word not in self.seen:
-                self.seen[word] = self.word_scores(word)
-        mean = np.mean(list(map(self.seen.__getitem__, words)), axis=0)
+        mean = self.scores(words).mean(axis=0, dtype=np.float64)
         odds = np.exp(mean - mean.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
@@ -104,14 +116,16 @@ def fit_language_model(labelled: DataFrame, train_docs: int = TRAIN_DOCS, max_wo
     return model
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from ``text``."""
+def identify_language(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score"),
+                      drop: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` with the language of ``text`` and its score (0 to 1) under ``names``,
+    without the columns in ``drop``."""
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
         return lambda texts: [held.value.predict(t) for t in texts]
 
-    return add_columns(docs, ["text"], "lang_pred string, score double", start)
+    return add_columns(docs, ["text"], f"{names[0]} string, {names[1]} double", start, drop)
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
@@ -124,9 +138,9 @@ def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     model = fit_language_model(docs)
     if not model.languages:
         return docs
-    row = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["text"].alias("text"))
-    return identify_language(row, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)) \
-        .select("row.*")
+    found = identify_language(docs, model, ("__lang_pred", "__lang_score"))
+    return found.where((F.col("__lang_pred") != UNKNOWN) & (F.col("__lang_score") >= min_score)) \
+        .drop("__lang_pred", "__lang_score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +148,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "text", "lang", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2).alias("held_out"))
     model = fit_language_model(docs.where(~F.col("held_out")).select("text", "lang"))
-    return identify_language(docs.select("doc_id", "held_out", "text"), model) \
-        .select("doc_id", "held_out", "lang_pred", "score")
+    return identify_language(docs.select("doc_id", "held_out", "text"), model, drop=("text",))

@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         return rows
 
     signed = save(add_columns(docs.select("doc_id", "text"), ["text"],
-                              "n_shingles bigint, set_key binary, signature binary", lambda: sign).drop("text"), "signed")
+                              "n_shingles bigint, set_key binary, signature binary", lambda: sign, ("text",)), "signed")
     filled = signed.where("doc_id is not null and set_key is not null")
     unique = save(filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")),
                   "unique")
@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     wanted = heads.select(F.col("id").alias("doc_id")).distinct()
     possible = mark_possible(docs.select("doc_id", "text"), "doc_id", wanted, "possible").where("possible").drop("possible")
     sets = save(add_columns(possible.join(wanted, "doc_id", "left_semi"), ["text"], "hashes binary",
-                            lambda: lambda texts: [(shingles(t, shingle_words).tobytes(),) for t in texts])
+                            lambda: lambda texts: [(shingles(t, shingle_words).tobytes(),) for t in texts], ("text",))
                 .select(F.col("doc_id").alias("id"), "hashes").dropDuplicates(["id"]), "sets")
 
     pairs = heads.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))

@@ -224,7 +224,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     found = docs.where("doc_id is not null").join(repeated_bytes(docs), "doc_id", "left")
     alone = docs.where("doc_id is null").withColumn("strings", F.lit(None).cast(found.schema["strings"].dataType))
     return add_columns(found.unionByName(alone), ["text", "strings"],
-                       "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", start).drop("strings")
+                       "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", start, ("strings",))
 
 
 def byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

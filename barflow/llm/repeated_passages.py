@@ -190,7 +190,7 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     found = repeated_passages(docs, window)
     return add_columns(docs.join(found, "doc_id", "left"), ["text", "windows"],
-                       "n_words bigint, n_removed bigint, kept_text string", start).drop("windows")
+                       "n_words bigint, n_removed bigint, kept_text string", start, ("windows",))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
