@@ -143,7 +143,10 @@ def _search_cell(k: int, members: pd.DataFrame, probes: pd.DataFrame) -> pd.Data
     X = np.stack([np.asarray(v, dtype=float) for v in members["features"]])
     mult = members["mult"].to_numpy().astype(np.int64)
     mkeys = members["vkey"].to_numpy()
-    xx = np.einsum("ij,ij->i", X, X)
+    # distances from the cell's centre keep their digits where the values are large
+    centre = X.mean(axis=0)
+    near_x = X - centre
+    xx = np.einsum("ij,ij->i", near_x, near_x)
     Q = np.stack([np.asarray(v, dtype=float) for v in probes["features"]])
     qkeys = probes["vkey"].to_numpy()
     limits = probes["r"].to_numpy().astype(float)
@@ -153,7 +156,8 @@ def _search_cell(k: int, members: pd.DataFrame, probes: pd.DataFrame) -> pd.Data
     block = max(1, min(QUERY_BLOCK, BLOCK_ELEMENTS // len(X)))
     for s in range(0, len(Q), block):
         q = Q[s:s + block]
-        approx = np.einsum("ij,ij->i", q, q)[:, None] + xx[None, :] - 2.0 * (q @ X.T)
+        near_q = q - centre
+        approx = np.einsum("ij,ij->i", near_q, near_q)[:, None] + xx[None, :] - 2.0 * (near_q @ near_x.T)
         if keep < len(X):
             near = np.argpartition(approx, keep - 1, axis=1)[:, :keep]
         else:

@@ -140,3 +140,14 @@ def test_cell_search_same_for_any_block_size(monkeypatch):
     assert [list(x) for x in wide["cand_d"]] == [list(x) for x in narrow["cand_d"]]
     assert [list(x) for x in wide["cand_n"]] == [list(x) for x in narrow["cand_n"]]
     assert all(sum(n) == 5 for n in wide["cand_n"])
+
+
+def test_neighbours_of_large_values():
+    import pandas as pd
+
+    x = 1e8 + np.random.default_rng(3).normal(size=(300, 4))
+    rows = pd.DataFrame({"cid": 1, "vkey": range(300), "features": list(x), "mult": 1, "r": np.inf})
+    found = neighbours._search_cell(5, rows, rows).set_index("vkey")
+    for i in range(300):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        assert np.allclose(found.cand_d[i], np.sort(np.delete(d, i))[:5])
