@@ -240,14 +240,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their component, and those
-    without shingles or id; the columns stay as they are."""
-    path = new_run_path(docs.sparkSession, "near_duplicates")
-    near_duplicates(docs, **options).where("component_id <> doc_id").select("doc_id").write.parquet(path)
-    dropped = docs.sparkSession.read.schema(docs.select("doc_id").schema).parquet(path)
-    marked, columns = mark_possible(docs, "doc_id", dropped, "__possible"), [F.col(f"`{c}`") for c in docs.columns]
+    """One row of each component, with the smallest ``doc_id`` there, and one of each
+    document without shingles; rows without an id all stay. The columns stay as they are.
+
+    A row that came twice counts once. Different texts under one ``doc_id`` are
+    different documents, so rows are told apart by a hash of both.
+    """
+    spark, root = docs.sparkSession, new_run_path(docs.sparkSession, "near_duplicates")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    keyed = docs.withColumn("__key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = save(near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"), **options)
+                 .where("doc_id is not null").groupBy(F.col("doc_id").alias("__key"))
+                 .agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
+                 .where("n > 1 or component <> __key"), "repeated")
+    linked = found.where("component <> __key").select("__key", "component")
+    members = linked.union(linked.select("component", "component").distinct())
+    ids = mark_possible(keyed.select("__key", "doc_id"), "__key", members.select("__key"), "__possible") \
+        .where("__possible").select("__key", "doc_id").distinct().join(members, "__key")
+    kept = ids.groupBy("component").agg(F.min(F.struct("doc_id", "__key")).alias("first")).select("first.__key")
+    dropped = save(members.select("__key").join(kept, "__key", "left_anti"), "dropped")
+    marked = mark_possible(keyed, "__key", dropped.union(found.where("n > 1").select("__key")), "__possible")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     return marked.where("not __possible").select(*columns).union(
-        marked.where("__possible").join(dropped, "doc_id", "left_anti").select(*columns))
+        marked.where("__possible").join(dropped, "__key", "left_anti").dropDuplicates(["__key"]).select(*columns))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,17 @@ def test_near_duplicates_form_components(docs):
     assert kept.columns == docs.columns and set(rows(kept)) == set(found) - {4, 6, 7}
 
 
+def test_rows_that_came_twice_stay_once(spark):
+    one, two, three = (sentence(seed, 90) for seed in (20, 21, 22))
+    # made-up deliveries: 1 came twice, 4 with two texts of which one is a copy, 5 twice without words
+    made = [(1, one), (1, one), (2, two), (3, two), (4, two), (4, three), (5, ""), (5, ""), (None, one), (None, one)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(made, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.where("doc_id is not null").collect())) == [(1, one), (2, two), (4, three), (5, "")]
+    assert kept.where("doc_id is null").count() == 2
+    left = rows(repeated_passages.drop_repeated_passages(kept.where("doc_id is not null")))
+    assert {k: r["text"] for k, r in left.items()} == {1: one, 2: two, 4: three, 5: ""}
+
+
 def test_no_wanted_id_is_filtered_out(spark):
     df = spark.createDataFrame([(i, i) for i in range(500)] + [(None, -1)], "doc_id int, `odd.name` int")
     ids = spark.range(0, 500, 50)
