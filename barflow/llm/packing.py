@@ -104,7 +104,7 @@ def _place_best_fit(plan: Plan, size: int) -> None:
             else:
                 room, first, count = size, plan.sequences, -(-n // (size // length))
                 plan.sequences += count
-            each = min(room // length, max(1, n // count))
+            each = min(room // length, n)  # a sequence is filled before the next one is touched
             filled = min(count, n // each)
             for k in range(each):
                 plan.take(length, filled, first, size - room + k * length)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from bisect import bisect_left, insort
 
 import numpy as np
 import pytest
@@ -178,6 +179,24 @@ def test_every_piece_is_packed_once_without_gaps():
             assert at <= size
 
 
+def test_pieces_go_to_the_fullest_sequence():
+    def best_fit(counts: dict[int, int], size: int) -> int:
+        rooms: list[int] = []
+        for length in sorted(counts, reverse=True):
+            for _ in range(counts[length]):
+                at = bisect_left(rooms, length)
+                insort(rooms, (rooms.pop(at) if at < len(rooms) else size) - length)
+        return len(rooms)
+
+    assert packing.plan_packing({2100: 2000, 900: 2000, 700: 2000, 590: 1000}, 4096).sequences == 2000
+    for seed in range(200):
+        r = random.Random(seed)
+        counts = {r.randint(1, 100): r.randint(1, 60) for _ in range(r.randint(1, 15))}
+        plan = packing.Plan(counts)
+        packing._place_best_fit(plan, 100)
+        assert plan.sequences == best_fit(counts, 100) and not plan.left
+
+
 def test_packed_documents_keep_all_tokens(docs, texts):
     found = packing.pack_documents(docs).toPandas()
     assert set(found.doc_id) == set(texts)
