@@ -6,6 +6,8 @@ windows do. What is left are surroundings that agree only in part: the borders o
 repeated passages. These are dealt to shards by anchor. A shard grows a suffix
 automaton of the surroundings read so far and streams the next one through it: the
 matching statistics tell which of its windows were seen before, and where first.
+An anchor with more surroundings than a shard should hold is dealt to several, whose
+windows then meet by their hashes.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from barflow.session import new_run_path
 from barflow.sources.tables import read_table
 
 WINDOW_WORDS, PIECE_WORDS = 35, 8
-#: Surroundings per shard, on average.
+#: Surroundings per shard, on average; also the most of one anchor that stay together.
 SHARD_ROWS = 4000
 
 
@@ -156,11 +158,24 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def search(rows):
         import pandas as pd
         rows = rows.sort_values(["anchor", "around"])
-        found = _shared_windows([np.frombuffer(w, np.uint64).tolist() for w in rows["words"]], window)
-        return pd.DataFrame({"anchor": rows["anchor"], "around": rows["around"], "inside": found})[[bool(f) for f in found]]
-
-    partly = borders.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards))).groupBy("shard") \
-        .applyInPandas(search, "anchor bigint, around bigint, inside array<int>")
+        words = [np.frombuffer(w, np.uint64) for w in rows["words"]]
+        found = _shared_windows([w.tolist() for w in words], window)
+        hashes = [span_hashes(w, at := np.arange(len(w) - window + 1), at + window).view(np.int64) if parts > 1 else None
+                  for w, parts in zip(words, rows["parts"])]
+        made = pd.DataFrame({"anchor": rows["anchor"], "around": rows["around"], "shard": rows["shard"], "inside": found,
+                             "hashes": hashes})
+        return made[[bool(f) or h is not None for f, h in zip(found, hashes)]]
+
+    parts = asked.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("parts")).where("parts > 1")
+    dealt = borders.join(F.broadcast(parts), "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1))) \
+        .withColumn("shard", F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("around"), "parts")), F.lit(n_shards)))
+    searched = save(dealt.groupBy("shard").applyInPandas(
+        search, "anchor bigint, around bigint, shard bigint, inside array<int>, hashes array<bigint>"), "searched")
+    windows = searched.where("hashes is not null").select("anchor", "around", "shard", F.posexplode("hashes").alias("at", "hash"))
+    across = windows.groupBy("anchor", "hash").agg(F.min("shard").alias("a"), F.max("shard").alias("b")).where("a <> b")
+    partly = searched.where(F.size("inside") > 0).select("anchor", "around", "inside").unionByName(
+        windows.join(across.select("anchor", "hash"), ["anchor", "hash"])
+        .groupBy("anchor", "around").agg(F.collect_list("at").alias("inside")))
     inside = save(partly.join(whole, ["anchor", "around"], "left_anti")
                   .unionByName(whole.withColumn("inside", F.lit(None).cast("array<int>"))), "inside")
     spans = F.when(F.col("inside").isNull(), F.array(F.struct("start", "n"))).otherwise(

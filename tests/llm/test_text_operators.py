@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
+import uuid
 import zlib
 from bisect import bisect_left, insort
 
@@ -68,6 +70,24 @@ def test_passages_that_occur_elsewhere_are_removed(docs, texts):
     assert kept.columns == docs.columns and {0, 1, 3, 12} <= set(rows(kept))
 
 
+def test_surroundings_of_a_common_passage_are_dealt_to_several_shards(spark, monkeypatch):
+    search, shared, folder = repeated_passages._shared_windows, sentence(30, 40), tempfile.mkdtemp()
+
+    def watched(sequences, window):
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as f:
+            f.write(str(len(sequences)))
+        return search(sequences, window)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_ROWS", 20)
+    monkeypatch.setattr(repeated_passages, "_shared_windows", watched)
+    # the passage with other words around it; three words after it are the same in two documents
+    made = [" ".join([*(f"b{i}.{k}" for k in range(40)), shared, *(f"c{i // 2}.{k}" for k in range(3)),
+                      *(f"d{i}.{k}" for k in range(40))]) for i in range(400)]
+    found = rows(repeated_passages.remove_repeated(spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")))
+    assert all(found[i]["kept_text"].split() == (w := t.split())[:40] + w[83:] for i, t in enumerate(made))
+    assert max(int(open(f"{folder}/{name}").read()) for name in os.listdir(folder)) < 200
+
+
 def test_merged_runs_are_sorted_and_know_common_prefixes():
     for seed in range(60):
         r = random.Random(seed)
