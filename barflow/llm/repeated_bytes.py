@@ -30,7 +30,7 @@ SIDE = (SIZE - PIECE) // 2
 #: Text per bucket of anchors; anchors and suffixes held by a task before it passes them on.
 BUCKET_BYTES, HELD_ANCHORS, HELD_SUFFIXES = 8 << 20, 1_000_000, 400_000
 
-_ANCHOR = np.dtype([("left", "<u4"), ("right", "<u4"), ("around", "<u4"), ("start", "<u4"), ("n", "u1"),
+_ANCHOR = np.dtype([("left", "<u4"), ("right", "<u4"), ("around", "<u8"), ("start", "<u4"), ("n", "u1"),
                     ("back", "u1")])
 
 
@@ -44,7 +44,7 @@ def _anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         sides = [span_hashes(symbols, np.maximum(at + a, 0), np.minimum(at + b, end)) >> np.uint64(32)
                  for a, b in ((-SIDE, PIECE), (0, PIECE + SIDE))]
         around = span_hashes(symbols, first, first + n - 1 + SIZE) + mix((at - first).astype(np.uint64))
-        for name, values in zip(_ANCHOR.names, (*sides, around >> np.uint64(32), first, n, at - first)):
+        for name, values in zip(_ANCHOR.names, (*sides, around, first, n, at - first)):
             out[name] = values
     return piece, out
 
@@ -97,8 +97,7 @@ def _settle(rows):
 
     x = {name: np.frombuffer(b"".join(rows[name]), _ANCHOR[name]) for name in _ANCHOR.names}
     docs = np.frombuffer(b"".join(rows["docs"]), np.int64)
-    left, right = x["left"].astype(np.uint64), x["right"].astype(np.uint64)
-    kind = mix((left << np.uint64(32)) | right) ^ mix(x["around"].astype(np.uint64) + np.uint64(1))
+    left, right, kind = x["left"], x["right"], x["around"]
     known = docs > _spread(kind, docs)[0]
     unsure = []
     for side in (left, right):

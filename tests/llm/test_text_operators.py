@@ -10,6 +10,7 @@ import zlib
 from bisect import bisect_left, insort
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,14 @@ def test_bytes_that_an_earlier_document_has_are_removed(docs, texts):
         assert found[doc]["score"] == "7"
 
 
+def test_surroundings_are_equal_only_if_all_of_their_hash_is():
+    x = np.zeros(2, repeated_bytes._ANCHOR)  # the sides agree, the whole in the upper half of its hash
+    x["around"], x["n"], x["back"] = [(7 << 32) + 1, (7 << 32) + 2], 30, 20
+    row = {name: [x[name].tobytes()] for name in x.dtype.names}
+    found = repeated_bytes._settle(pd.DataFrame(row | {"bucket": [0], "docs": [np.arange(2).tobytes()]}))
+    assert len(found) == 2 and found["open"].all()
+
+
 def test_passages_that_occur_elsewhere_are_removed(docs, texts):
     found = rows(repeated_passages.remove_repeated(docs))
     words = {k: (t or "").split() for k, t in texts.items()}
