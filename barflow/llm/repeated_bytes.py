@@ -184,7 +184,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     ones too, have none.
     """
     spark, path = docs.sparkSession, new_run_path(docs.sparkSession, "repeated_bytes")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
     n_buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     docs.mapInArrow(_deal_anchors(n_buckets), ", ".join(
         ["bucket bigint", "docs binary", *(f"`{name}` binary" for name in _ANCHOR.names)])).groupBy("bucket") \

@@ -56,6 +56,13 @@ def test_bytes_that_an_earlier_document_has_are_removed(docs, texts):
         assert found[doc]["score"] == "7"
 
 
+def test_rows_without_an_id_stay_whole(spark):
+    text = sentence(40, 30)
+    made = spark.createDataFrame([(1, text), (2, text), (None, text)], "doc_id bigint, text string")
+    found = rows(repeated_bytes.remove_repeated_bytes(made))
+    assert {k: r["kept"].decode() for k, r in found.items()} == {1: text, 2: "", None: text}
+
+
 def test_surroundings_are_equal_only_if_all_of_their_hash_is():
     x = np.zeros(2, repeated_bytes._ANCHOR)  # the sides agree, the whole in the upper half of its hash
     x["around"], x["n"], x["back"] = [(7 << 32) + 1, (7 << 32) + 2], 30, 20
