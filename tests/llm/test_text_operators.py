@@ -56,6 +56,28 @@ def test_bytes_that_an_earlier_document_has_are_removed(docs, texts):
         assert found[doc]["score"] == "7"
 
 
+@pytest.mark.parametrize("anchors", [10**6, 50])
+def test_strings_around_a_common_passage_are_dealt_to_several_tasks(spark, monkeypatch, anchors):
+    merge, shared, folder = repeated_bytes._merge_bucket, sentence(50, 20), tempfile.mkdtemp()
+
+    def watched(rows):
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as f:
+            f.write(str(sum(map(len, rows["common"]))))
+        return merge(rows)
+
+    for name, value in {"MERGED_STRINGS": 500, "COMMON_ANCHORS": anchors, "SAMPLE": 1.0, "_merge_bucket": watched}.items():
+        monkeypatch.setattr(repeated_bytes, name, value)
+    made = [f"{sentence(100 + i, 12)}{shared}{sentence(1000 + i // 2, 3)}{sentence(2000 + i, 12)}" for i in range(300)]
+    found, seen = rows(repeated_bytes.remove_repeated_bytes(
+        spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string"))), set()
+    for doc, text in enumerate(made):
+        strings = [text[i:i + 50] for i in range(len(text) - 49)]
+        gone = {j for i, x in enumerate(strings) if x in seen for j in range(i, i + 50)}
+        seen |= set(strings)
+        assert found[doc]["kept"].decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+    assert max(int(open(f"{folder}/{name}").read()) for name in os.listdir(folder)) < 1000
+
+
 def test_rows_without_an_id_stay_whole(spark):
     text = sentence(40, 30)
     made = spark.createDataFrame([(1, text), (2, text), (None, text)], "doc_id bigint, text string")
@@ -67,7 +89,7 @@ def test_surroundings_are_equal_only_if_all_of_their_hash_is():
     x = np.zeros(2, repeated_bytes._ANCHOR)  # the sides agree, the whole in the upper half of its hash
     x["around"], x["n"], x["back"] = [(7 << 32) + 1, (7 << 32) + 2], 30, 20
     row = {name: [x[name].tobytes()] for name in x.dtype.names}
-    found = repeated_bytes._settle(pd.DataFrame(row | {"bucket": [0], "docs": [np.arange(2).tobytes()]}))
+    found = repeated_bytes._settle(pd.DataFrame(row | {"bucket": [0], "docs": [np.arange(2).tobytes()]}), 1)
     assert len(found) == 2 and found["open"].all()
 
 
