@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,42 +55,49 @@ class Plan:
         self.sequences += times
 
 
-def _fix_dominating(plan: Plan, size: int) -> None:
-    """Fix sets around the longest piece that no other set can beat.
+def _dominating(plan: Plan, lengths: list[int], top: int, size: int) -> list[int] | None:
+    """The set with ``top`` that every other feasible set with it can be exchanged for,
+    piece by piece; none if no set is sure to be best. ``lengths``: those left, sorted."""
+    room = size - top
+
+    def smallest(k: int, above: int = 0) -> list[int]:
+        found: list[int] = []
+        for length in lengths[bisect_right(lengths, above):]:
+            found += [length] * min(k - len(found), plan.left[length] - (length == top))
+            if len(found) == k:
+                break
+        return found
+
+    def longest(limit: int, taken: list[int]) -> int:
+        at = bisect_right(lengths, limit) - 1
+        while at >= 0 and plan.left[lengths[at]] <= taken.count(lengths[at]):
+            at -= 1
+        return lengths[at] if at >= 0 else 0
+
+    partner, few = longest(room, [top]), smallest(3)
+    if not partner:
+        return [top]
+    if partner == room or len(few) < 2 or few[0] + few[1] > room:
+        return [top, partner]
+    if len(few) == 3 and sum(few) <= room:
+        return None
+    # one or two pieces fit beside it
+    if third := longest(room - partner, [top, partner]):
+        longer = smallest(2, third)
+        return [top, partner, third] if len(longer) < 2 or sum(longer) > room else None
+    pairs = (one + other for one in lengths[:bisect_right(lengths, room)]
+             if plan.left[one] > (one == top) and (other := longest(min(one, room - one), [top, one])))
+    return [top, partner] if max(pairs, default=0) <= partner else None
 
-    A set with the longest piece dominates if every other feasible set with that
-    piece can be exchanged for it: alone if nothing fits beside it; with the longest
-    partner that fits if that fills the sequence or if no two pieces fit beside it.
-    """
+
+def _fix_dominating(plan: Plan, size: int) -> None:
+    """Fix the sets that no other set can beat, longest pieces first (the reduction of
+    Martello and Toth); pieces without such a set are left."""
     lengths = sorted(plan.left)
-    while lengths:
-        top, room = lengths[-1], size - lengths[-1]
-        times = plan.left[top]
-
-        def smallest(k: int) -> int:
-            """Total of the ``k`` smallest other pieces; more than fits if there are fewer."""
-            total = 0
-            for length in lengths[:k + 1]:
-                n = min(k, plan.left[length] - (length == top))
-                total, k = total + n * length, k - n
-                if not k:
-                    return total
-            return size + 1
-
-        if smallest(1) > room:
-            plan.fix([top], times)
-        else:
-            at = bisect_left(lengths, room + 1) - 1
-            partner = lengths[at]
-            if partner == top:
-                if plan.left[top] == 1:  # its only equal is itself
-                    partner = lengths[at - 1]
-                else:
-                    times //= 2
-            if top + partner != size and smallest(2) <= room:
-                return  # more than one partner may fit: no set is sure to be best
-            plan.fix([top, partner], min(times, plan.left[partner]) if partner != top else times)
-        lengths = [length for length in lengths if length in plan.left]
+    for top in lengths[::-1]:
+        while top in plan.left and (best := _dominating(plan, lengths, top, size)):
+            plan.fix(best, min(plan.left[length] // best.count(length) for length in best))
+            lengths = [length for length in lengths if length in plan.left]
 
 
 def _place_best_fit(plan: Plan, size: int) -> None:

@@ -8,6 +8,9 @@ import tempfile
 import uuid
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -255,6 +258,33 @@ def test_pieces_go_to_the_fullest_sequence():
         assert plan.sequences == best_fit(counts, 100) and not plan.left
 
 
+def test_fixed_sets_leave_the_best_packing_possible():
+    @cache
+    def fewest(pieces: tuple[int, ...], size: int) -> int:
+        if not pieces:
+            return 0
+        rest, found = pieces[1:], len(pieces)
+        for k in range(len(rest) + 1):
+            for beside in set(combinations(rest, k)):
+                if pieces[0] + sum(beside) <= size:
+                    left = list(rest)
+                    for piece in beside:
+                        left.remove(piece)
+                    found = min(found, 1 + fewest(tuple(left), size))
+        return found
+
+    plan = packing.Plan({80: 5, 70: 4, 30: 4, 5: 2})
+    packing._fix_dominating(plan, 100)
+    assert not {70, 30} & set(plan.left)  # though 80 has no sure partner
+    for seed in range(400):
+        r = random.Random(seed)
+        pieces = tuple(sorted((r.randint(3, 30) for _ in range(r.randint(1, 8))), reverse=True))
+        plan = packing.Plan(Counter(pieces))
+        packing._fix_dominating(plan, 30)
+        left = tuple(sorted(Counter(plan.left).elements(), reverse=True))
+        assert plan.sequences + fewest(left, 30) == fewest(pieces, 30)
+
+
 def test_packed_documents_keep_all_tokens(docs, texts):
     found = packing.pack_documents(docs).toPandas()
     assert set(found.doc_id) == set(texts)
