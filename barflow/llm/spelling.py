@@ -1,21 +1,23 @@
 """Spelling variants: link each word to the far more frequent one that it is a slip of.
 
-Words are found in an index of variable-length grams. A gram starts at every letter and
-grows while more words have it than a list should hold, so common beginnings get longer,
-more telling grams. One edit can only affect the grams that cover its place. A word
-therefore needs only a few of its lists, the shortest that no single edit can
-affect all at once: every near word stands on one of them. Lists are further split by word length
-and position, and each candidate is verified while the lists are merged.
+Words are found in an index of variable-length grams. A word is cut into grams from its
+start and once more from its end. A gram grows as long as too many places hold it, so
+all grams tell about equally much. One edit can affect only one gram of either cut:
+those before its place in the one and those behind it in the other are bound to stay. So
+for each place of an edit, the lists of all these grams are merged at once, by a join on
+their combination, and what is left between them is verified on the spot.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,9 @@ from barflow.session import new_run_path
 #: Letters of a word: A-Z, a-z and U+00C0 to U+00FF.
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 LEAST_CHARS, LEAST_COUNT, LEAST_RATIO = 7, 2, 10
-#: Gram lengths, and the places of a gram from which on it grows.
-SHORTEST, LONGEST, LIST_WORDS = 3, 6, 64
-#: Bound of the gram dictionary that every task holds.
-MAX_FREQUENT = 100_000
+#: A gram grows up to ``LONGEST`` characters while it holds more than one in ``SHARE`` places;
+#: so the dictionary of such grams has at most ``SHARE`` entries for each length.
+LONGEST, SHARE = 4, 30
 #: Different words counted in a task before it passes them on.
 HELD_WORDS = 200_000
 
@@ -59,72 +60,62 @@ def count_words(docs: DataFrame, least_chars: int = LEAST_CHARS, least_count: in
         .where(F.col("n") >= least_count)
 
 
-def frequent_grams(words: DataFrame, longest: int = LONGEST) -> dict[str, int]:
-    """Grams that stand in more places than a list should hold, with their counts.
-
-    A list may hold ``LIST_WORDS`` places, or more where the dictionary would exceed
-    ``MAX_FREQUENT`` grams."""
-    padded = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
-    places = words.agg(F.sum(F.length("word") + 2)).first()[0] or 0
-    limit = max(LIST_WORDS, places * (longest - SHORTEST) // MAX_FREQUENT)
-    grams = F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.length(padded) - size + 1),
-                                            lambda i, size=size: F.substring(padded, i, F.lit(size)))
-                                for size in range(SHORTEST, longest)]))
-    found = words.select(F.explode(grams).alias("gram")).groupBy("gram").count().where(F.col("count") > limit)
-    return {r["gram"]: r["count"] for r in found.toLocalIterator()}
-
-
-def grams_of(word: str, frequent: dict[str, int], longest: int = LONGEST) -> list[tuple[int, str]]:
-    """``(place, gram)`` from every place of the word, its ends marked. Where a gram ends
-    depends on its own letters alone, so equal surroundings give equal grams."""
-    padded, found = f"^{word}$", []
-    for at in range(len(padded) - SHORTEST + 1):
-        end = at + SHORTEST
-        while end < len(padded) and end - at < longest and padded[at:end] in frequent:
-            end += 1
-        found.append((at, padded[at:end]))
-    return found
-
-
-def lists_to_merge(grams: list[tuple[int, str]], frequent: dict[str, int]) -> list[tuple[int, str]]:
-    """The rarest of a word's grams that no single edit can affect all at once."""
-    taken, covered = [], Counter()
-    for at, gram in sorted(grams, key=lambda g: (frequent.get(g[1], 0), -len(g[1]), g[0])):
-        taken.append((at, gram))
-        covered.update(range(at, at + len(gram)))
-        if len(taken) > max(covered.values()):
-            break
-    return taken
-
-
-def near_words(words: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+def frequent_grams(words: DataFrame) -> set[str]:
+    """The grams that hold more than one in ``SHARE`` of the places in ``words``."""
+    places = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    grams = F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.length("word") - size + 1),
+                                            lambda i, size=size: F.substring("word", i, F.lit(size)))
+                                for size in range(1, LONGEST)]))
+    found = words.where(F.length("word") >= LONGEST).select(F.explode(grams).alias("gram")).groupBy("gram").count()
+    return {r["gram"] for r in found.where(F.col("count") * SHARE > places).collect()}
+
+
+def gram_ends(word: str, frequent: set[str]) -> list[int]:
+    """0 and where each gram ends. That depends on its own characters alone, so words
+    that begin alike have the same ends there; a last gram that could still grow has none."""
+    ends, at = [0], 0
+    for end in range(1, len(word) + 1):
+        if end - at == LONGEST or word[at:end] not in frequent:
+            ends.append(at := end)
+    return ends
+
+
+def merged_lists(word: str, frequent: set[str], backward: set[str]) -> tuple[dict[int, str], dict[int, str]]:
+    """Keys of the gram combinations that outlast one edit, each with the characters between.
+
+    The first are for a replaced character, or one that a shorter word lacks; the second
+    for a character that a longer word has more. ``backward``: the reversed frequent grams."""
+    n, starts = len(word), gram_ends(word, frequent)
+    ends = [n - at for at in reversed(gram_ends(word[::-1], backward))]
+
+    def keys(places: range, width: int) -> dict[int, str]:
+        spans = {(starts[bisect_right(starts, at) - 1], ends[bisect_left(ends, at + width)]) for at in places}
+        return {xxhash.xxh3_64_intdigest(f"{n + 1 - width} {word[:a]} {word[b:]}") - (1 << 63): word[a:b] for a, b in spans}
+
+    return keys(range(n), 1), keys(range(n + 1), 0)
+
+
+def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all ordered pairs of ``words`` (``word``, ``n``;
-    stored, distinct, ``least_chars`` or longer) that differ by one inserted, deleted or
-    replaced character."""
-    longest = min(LONGEST, least_chars - 1)  # then an edit never affects all grams of a word
-    if longest < SHORTEST:
-        raise ValueError(f"words need at least {SHORTEST + 1} characters")
-    held = words.sparkSession.sparkContext.broadcast(frequent_grams(words, longest))
-
-    def listed(names, counts):
-        rows = [(gram, len(word), at, word, n) for word, n in zip(names.to_pylist(), counts.to_pylist())
-                for at, gram in grams_of(word, held.value, longest)]
-        return list(zip(*rows)) or [[]] * 5
-
-    def asked(names, counts):
+    stored, distinct) that differ by one inserted, deleted or replaced character."""
+    frequent = frequent_grams(words)
+    backward = {gram[::-1] for gram in frequent}
+
+    def listed(names, counts, longer):
         rows = []
         for word, n in zip(names.to_pylist(), counts.to_pylist()):
-            for at, gram in lists_to_merge(grams_of(word, held.value, longest), held.value):
-                # in a word that is one longer, what follows the added character is one place further on
-                rows += [(gram, len(word) + longer, at + moved, word, n) for longer, moved in ((0, 0), (1, 0), (1, 1))]
-        return list(zip(*rows)) or [[]] * 5
+            same, more = merged_lists(word, frequent, backward)
+            rows += [(key, between, word, n) for found in ((same, more) if longer else (same,)) for key, between in found.items()]
+        return list(zip(*rows)) or [[]] * 4
 
-    schema = "gram string, length int, at int, {0} string, {0}_n bigint"
-    index = map_rows(words, ["word", "n"], schema.format("near"), lambda: listed)
-    probes = map_rows(words, ["word", "n"], schema.format("word"), lambda: asked)
-    pairs = probes.join(index, ["gram", "length", "at"]).where(F.levenshtein("word", "near", 1) == 1)
-    both = pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "word_n"))
-    return both.dropDuplicates(["word", "near"])
+    index = map_rows(words, ["word", "n"], "key bigint, there string, near string, near_n bigint",
+                     lambda: lambda names, counts: listed(names, counts, False))
+    probes = map_rows(words, ["word", "n"], "key bigint, here string, word string, word_n bigint",
+                      lambda: lambda names, counts: listed(names, counts, True))
+    once = (F.length("here") < F.length("there")) | (F.col("word") < F.col("near"))
+    pairs = probes.join(index, "key").where(once & (F.levenshtein("here", "there", 1) == 1)
+                                            & (F.levenshtein("word", "near", 1) == 1))
+    return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "word_n")).dropDuplicates(["word", "near"])
 
 
 def group_spellings(docs: DataFrame, least_chars: int = LEAST_CHARS, least_count: int = LEAST_COUNT,
@@ -145,7 +136,7 @@ def group_spellings(docs: DataFrame, least_chars: int = LEAST_CHARS, least_count
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     words = save(count_words(docs, least_chars, least_count), "words")
-    best = near_words(words, least_chars).groupBy("word").agg(
+    best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     is_form = -F.col("best.less") >= least_ratio * F.col("n")
     formed = save(words.join(best, "word", "left").select(

@@ -49,9 +49,9 @@ def counts() -> dict[str, int]:
     return {w: n for w, n in made.items() if len(w) >= 7}
 
 
-@pytest.mark.parametrize("list_words", [64, 3])
-def test_forms_equal_a_search_of_all_pairs(spark, counts, monkeypatch, list_words):
-    monkeypatch.setattr(spelling, "LIST_WORDS", list_words)  # with short lists grams grow
+@pytest.mark.parametrize("share", [30, 1, 10**6])
+def test_forms_equal_a_search_of_all_pairs(spark, counts, monkeypatch, share):
+    monkeypatch.setattr(spelling, "SHARE", share)  # grams of mixed lengths, all short, all long
     texts = [(" ".join([w] * n),) for w, n in counts.items()] + [("short words, once: exceptional",), (None,), ("",), ("12 %",)]
     got = found(spelling.group_spellings(spark.createDataFrame(texts, "text string")))
     want = expected(counts)
@@ -59,14 +59,16 @@ def test_forms_equal_a_search_of_all_pairs(spark, counts, monkeypatch, list_word
     assert got["exampling"][:2] == ("examplings", "examplingso")
 
 
-def test_no_edit_affects_all_lists_of_a_word():
+def test_words_one_edit_apart_share_a_combination_of_grams():
     r = random.Random(2)
-    for _ in range(300):
-        word = "".join(r.choices("abc", k=r.randint(7, 12)))
-        frequent = {word[i:i + n]: 9 for i in range(len(word)) for n in (3, 4, 5) if r.random() < 0.6}
-        taken = spelling.lists_to_merge(spelling.grams_of(word, frequent), frequent)
-        for place in range(len(word) + 2):
-            assert any(not at <= place < at + len(gram) for at, gram in taken)
+    for _ in range(3000):
+        word = "".join(r.choices("abc", k=r.randint(1, 9)))
+        frequent = {"".join(r.choices("abc", k=r.randint(1, 3))) for _ in range(r.randint(0, 30))}
+        backward, at = {g[::-1] for g in frequent}, r.randrange(len(word))
+        same, more = spelling.merged_lists(word, frequent, backward)
+        replaced, _ = spelling.merged_lists(word[:at] + "d" + word[at + 1:], frequent, backward)
+        longer, _ = spelling.merged_lists(word[:at] + "a" + word[at:], frequent, backward)
+        assert set(same) & set(replaced) and set(more) & set(longer)
 
 
 def test_words_are_counted_over_all_texts(spark, monkeypatch):
@@ -76,8 +78,8 @@ def test_words_are_counted_over_all_texts(spark, monkeypatch):
     assert got == {"Überall": 4, "überall": 2, "example": 10}  # only A-Z are lower-cased
 
 
-def test_empty_table_and_too_short_words(spark):
+def test_empty_table_and_small_ratio(spark):
     docs = spark.createDataFrame([], "text string")
     assert spelling.group_spellings(docs).count() == 0
     with pytest.raises(ValueError):
-        spelling.group_spellings(docs, least_chars=3)
+        spelling.group_spellings(docs, least_ratio=1)
