@@ -151,7 +151,7 @@ def drop_common_lines(docs: DataFrame, **options) -> DataFrame:
     whole = marked.where("not possible").select(
         "row", F.size(F.split(text, "\n")).cast("bigint").alias("n_lines"),
         F.lit(0).cast("bigint").alias("n_dropped"), text.alias("kept_text"))
-    cut = add_columns(marked.where("possible").join(found, ["doc", "version"], "left").select("row", text.alias("text"), "keep"),
+    cut = add_columns(marked.where("possible").join(found.hint("merge"), ["doc", "version"], "left").select("row", text.alias("text"), "keep"),
                       ["text", "keep"], "n_lines bigint, n_dropped bigint, kept_text string", start, ("text", "keep"))
     return whole.unionByName(cut).select("row.*", "n_lines", "n_dropped", "kept_text")
 
