@@ -13,8 +13,8 @@ from array import array
 
 import numpy as np
 
-#: Pieces and words remembered per Python worker (about 100 bytes each).
-CACHE_PIECES = 2_000_000
+#: Pieces remembered per Python worker, twice over, and their longest: some 200 MB at most.
+CACHE_PIECES, CACHED_CHARS = 600_000, 64
 
 # A space belongs to the piece that follows it; only before a non-space is it a sure border.
 _BORDER = re.compile(r" (?=\S)")
@@ -26,17 +26,25 @@ _PLAIN = re.compile(f"(?:{_PART.pattern})+")
 # Byte-level vocabularies write printable Latin-1 bytes as themselves, the others from U+0100 on.
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _WRITTEN = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+_SPACE = chr(_WRITTEN[0x20])
 
 
 class _AfterSpace(dict):
-    """Ids of pieces that follow a space (keys are without it), found when first asked for."""
+    """Ids of pieces that follow a space (keys are without it), found when first asked for.
+    ``before`` holds those of an earlier time; they come back when they are met again."""
 
     def __init__(self, find):
         super().__init__()
-        self.find = find
+        self.find, self.before = find, {}
+
+    def forget(self) -> None:
+        self.before = dict(self)
+        self.clear()
 
     def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = self.find(" " + piece)
+        found = self.before.get(piece) or self.find(" " + piece)
+        if len(piece) <= CACHED_CHARS:
+            self[piece] = found
         return found
 
 
@@ -58,26 +66,37 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, part: str) -> bytes:
+        word = part if self.spaced else part.strip()
+        word = word.lower() if self.lower else word
+        if word.isascii() and word[1:].isalnum() and (word[0] == " " or word[0].isalnum()):
+            word = word.replace(" ", _SPACE)  # all other bytes stand for themselves
+        else:
+            word = word.encode().decode("latin-1").translate(_WRITTEN)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes() if word else b""
+
+    def _part(self, part: str) -> bytes:
+        """A word within a longer piece; one after a space is remembered as a piece."""
+        if part[0] == " ":
+            return self.pieces[part[1:]]
         if (found := self.words.get(part)) is None:
-            word = part if self.spaced else part.strip()
-            word = word.lower() if self.lower else word
-            if not word.isalnum() or not word.isascii():
-                word = word.encode().decode("latin-1").translate(_WRITTEN)
-            found = self.words[part] = array("I", [t.id for t in self.model.tokenize(word)]).tobytes() if word else b""
+            found = self._word(part)
+            if len(part) <= CACHED_CHARS:
+                self.words[part] = found
         return found
 
     def _piece(self, piece: str) -> bytes:
         if piece[1:].isalpha() and piece.isascii() and (piece[0] == " " or piece[0].isalpha()):
             return self._word(piece)
         if _PLAIN.fullmatch(piece) and "<|" not in piece:
-            return b"".join(map(self._word, _PART.findall(piece)))
+            parts = _PART.findall(piece)
+            return b"".join(map(self._part, parts)) if len(parts) > 1 else self._word(piece)
         return self._ids(piece) if piece else b""
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         found, get = [], self.pieces.__getitem__
         for text in texts:
             if len(self.pieces) + len(self.words) > CACHE_PIECES:
-                self.pieces.clear()
+                self.pieces.forget()
                 self.words.clear()
             first, *others = _BORDER.split(text or "") if _UNSURE.search(text or "") else (text or "").split(" ")
             found.append(self._piece(first) + b"".join(map(get, others)))
