@@ -27,6 +27,13 @@ CACHE_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str | None) -> set[str]:
+    """The distinct runs of letters in ``text``, lower-cased; signs like ``½`` or ``²`` are none."""
+    found = set(_WORD.findall(text.lower())) if text else set()
+    mixed = [w for w in found if not w.isalpha()]
+    return found.difference(mixed).union(*["".join(c if c.isalpha() else " " for c in w).split() for w in mixed])
+
+
 @dataclass
 class LanguageModel:
     """``words`` and ``grams`` map to one log frequency per language."""
@@ -67,7 +74,7 @@ class LanguageModel:
         """The likeliest language and its share of the probability of a typical
         word; ``und`` and 0 for texts without letters or an empty model. Each word
         counts once, so that one repeated all over a text doesn't decide."""
-        words = set(_WORD.findall(text.lower())) if text else set()
+        words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
         mean = self.scores(words).mean(axis=0, dtype=np.float64)
@@ -77,28 +84,35 @@ class LanguageModel:
 
 
 def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """The ``most`` frequent keys of ``(key, lang, n)`` with smoothed log frequencies."""
+    """``most`` keys of ``(key, lang, n)`` with smoothed log frequencies: those with the
+    largest share of any language, so that a rare language keeps its own."""
     by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
                for i, lang in enumerate(languages)]
-    top = counts.groupBy("key").agg(F.sum("n").alias("all"), *by_lang).orderBy(F.desc("all"), "key").limit(most) \
-        .drop("all").toPandas()
+    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    share = F.array_max(F.array(F.lit(0.0), *[F.col(f"n{i}") / totals.get(lang, 1) for i, lang in enumerate(languages)]))
+    top = counts.groupBy("key").agg(*by_lang).orderBy(share.desc(), "key").limit(most).toPandas()
     n = top.drop(columns="key").to_numpy(np.float64)
     size = n.sum(axis=0) + 1
     # one floor for all languages: a word unseen in a small one must not look frequent there
     return dict(zip(top["key"], np.log(n / size + 0.1 / size.max(initial=1)).astype(np.float32)))
 
 
+def hash_limit(wanted: int, rows: int) -> int:
+    """The limit below which 64-bit hashes pick about ``wanted`` of ``rows`` rows."""
+    return min((wanted << 64) // max(rows, 1), 1 << 64) - (1 << 63) - 1
+
+
 def fit_language_model(labelled: DataFrame, train_docs: int = TRAIN_DOCS, max_words: int = MAX_WORDS,
                        max_grams: int = MAX_GRAMS) -> LanguageModel:
     """Fit on ``text`` and ``lang``; rows with a null in either are ignored.
 
-    About ``train_docs`` rows are used, chosen by a hash of the text. The driver
-    receives the model only: at most ``max_words`` words and ``max_grams`` n-grams.
+    About ``train_docs`` rows are used, chosen by a hash of the text and, if there is one,
+    of ``doc_id``, so that copies of one text are chosen one by one. The driver receives
+    the model only: at most ``max_words`` words and ``max_grams`` n-grams.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    n = rows.select("lang").count()
-    share = min(1.0, train_docs / n) if n else 1.0
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(share * 1_000_003))
+    rows = labelled.where("text is not null and lang is not null")
+    key = F.xxhash64(*[c for c in ("doc_id", "text") if c in labelled.columns])
+    picked = rows.where(key <= hash_limit(train_docs, rows.select("lang").count())).select("text", "lang")
     words = picked.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("key")).where("key <> ''") \
         .groupBy("lang", "key").agg(F.count("*").alias("n")).persist()
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
@@ -147,5 +161,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter is held out of the fit."""
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "text", "lang", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2).alias("held_out"))
-    model = fit_language_model(docs.where(~F.col("held_out")).select("text", "lang"))
+    model = fit_language_model(docs.where(~F.col("held_out")).select("doc_id", "text", "lang"))
     return identify_language(docs.select("doc_id", "held_out", "text"), model, drop=("text",))

@@ -305,6 +305,25 @@ def test_languages_are_told_apart(spark):
     assert kept.columns == ["text", "lang", "score"] and kept.where("text is null").count() == 0
 
 
+def test_only_letters_make_words():
+    assert language.words_of("½ ² Ⅷ 12 _") == set() and language.words_of("x²y Été_1") == {"x", "y", "été"}
+
+
+def test_sample_of_very_many_rows_and_of_copies(spark):
+    assert -(1 << 63) < language.hash_limit(20_000, 10**11) < -(1 << 63) + (1 << 42)
+    assert language.hash_limit(20_000, 5) == (1 << 63) - 1
+    copies = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"), F.lit("x").alias("lang"))
+    picked = copies.where(F.xxhash64("doc_id", "text") <= language.hash_limit(400, 4000)).count()
+    assert 300 < picked < 500
+    assert language.fit_language_model(copies, train_docs=400).predict("text")[0] == "x"
+
+
+def test_rare_languages_keep_their_words(spark):
+    rows = [(sentence(i, 60), "common") for i in range(60)] + [("zwölf zwerge", "rare")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), max_words=20, max_grams=60)
+    assert model.predict("zwerge")[0] == "rare" and "zwölf" in model.words
+
+
 def test_longest_url_rule_wins(spark):
     made = ["https://WWW.Example.com/en/1?x", "http://m.example.com/en/1", "http://a.com/", "http://a.com", "x.com/", None,
             "http://b.net/fr/2#a", "http://notexample.com/en/"]
