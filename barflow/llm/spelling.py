@@ -5,7 +5,7 @@ start and once more from its end. A gram grows as long as too many places hold i
 all grams tell about equally much. One edit can affect only one gram of either cut:
 those before its place in the one and those behind it in the other are bound to stay. So
 for each place of an edit, the lists of all these grams are merged at once, by a join on
-their combination, and what is left between them is verified on the spot.
+their combination, and words that meet there are verified on the spot.
 """
 
 from __future__ import annotations
@@ -80,19 +80,15 @@ def gram_ends(word: str, frequent: set[str]) -> list[int]:
     return ends
 
 
-def merged_lists(word: str, frequent: set[str], backward: set[str]) -> tuple[dict[int, str], dict[int, str]]:
-    """Keys of the gram combinations that outlast one edit, each with the characters between.
-
-    The first are for a replaced character, or one that a shorter word lacks; the second
-    for a character that a longer word has more. ``backward``: the reversed frequent grams."""
+def merged_lists(word: str, frequent: set[str], backward: set[str]) -> set[int]:
+    """Keys of the gram combinations that outlast one edit of ``word``: for a replaced
+    character, or one that a shorter word lacks, and for one that a longer word has more.
+    ``backward``: the reversed frequent grams."""
     n, starts = len(word), gram_ends(word, frequent)
     ends = [n - at for at in reversed(gram_ends(word[::-1], backward))]
-
-    def keys(places: range, width: int) -> dict[int, str]:
-        spans = {(starts[bisect_right(starts, at) - 1], ends[bisect_left(ends, at + width)]) for at in places}
-        return {xxhash.xxh3_64_intdigest(f"{n + 1 - width} {word[:a]} {word[b:]}") - (1 << 63): word[a:b] for a, b in spans}
-
-    return keys(range(n), 1), keys(range(n + 1), 0)
+    spans = {(n + 1 - width, starts[bisect_right(starts, at) - 1], ends[bisect_left(ends, at + width)])
+             for width in (0, 1) for at in range(n + 1 - width)}
+    return {xxhash.xxh3_64_intdigest(f"{longest} {word[:a]} {word[b:]}") - (1 << 63) for longest, a, b in spans}
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -101,21 +97,18 @@ def near_words(words: DataFrame) -> DataFrame:
     frequent = frequent_grams(words)
     backward = {gram[::-1] for gram in frequent}
 
-    def listed(names, counts, longer):
-        rows = []
-        for word, n in zip(names.to_pylist(), counts.to_pylist()):
-            same, more = merged_lists(word, frequent, backward)
-            rows += [(key, between, word, n) for found in ((same, more) if longer else (same,)) for key, between in found.items()]
-        return list(zip(*rows)) or [[]] * 4
-
-    index = map_rows(words, ["word", "n"], "key bigint, there string, near string, near_n bigint",
-                     lambda: lambda names, counts: listed(names, counts, False))
-    probes = map_rows(words, ["word", "n"], "key bigint, here string, word string, word_n bigint",
-                      lambda: lambda names, counts: listed(names, counts, True))
-    once = (F.length("here") < F.length("there")) | (F.col("word") < F.col("near"))
-    pairs = probes.join(index, "key").where(once & (F.levenshtein("here", "there", 1) == 1)
-                                            & (F.levenshtein("word", "near", 1) == 1))
-    return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "word_n")).dropDuplicates(["word", "near"])
+    def listed(names, counts):
+        rows = [(key, word, n) for word, n in zip(names.to_pylist(), counts.to_pylist())
+                for key in merged_lists(word, frequent, backward)]
+        return list(zip(*rows)) or [[]] * 3
+
+    lists = map_rows(words, ["word", "n"], "key bigint, word string, n bigint", lambda: listed).repartition("key")
+    others = lists.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = lists.join(others.hint("merge"), "key").where(
+        (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    # a word has few near ones, so all of them may meet in one task
+    return pairs.select(F.inline(both)).repartition("word").dropDuplicates(["word", "near"])
 
 
 def group_spellings(docs: DataFrame, least_chars: int = LEAST_CHARS, least_count: int = LEAST_COUNT,

@@ -65,10 +65,9 @@ def test_words_one_edit_apart_share_a_combination_of_grams():
         word = "".join(r.choices("abc", k=r.randint(1, 9)))
         frequent = {"".join(r.choices("abc", k=r.randint(1, 3))) for _ in range(r.randint(0, 30))}
         backward, at = {g[::-1] for g in frequent}, r.randrange(len(word))
-        same, more = spelling.merged_lists(word, frequent, backward)
-        replaced, _ = spelling.merged_lists(word[:at] + "d" + word[at + 1:], frequent, backward)
-        longer, _ = spelling.merged_lists(word[:at] + "a" + word[at:], frequent, backward)
-        assert set(same) & set(replaced) and set(more) & set(longer)
+        keys = spelling.merged_lists(word, frequent, backward)
+        assert keys & spelling.merged_lists(word[:at] + "d" + word[at + 1:], frequent, backward)
+        assert keys & spelling.merged_lists(word[:at] + "a" + word[at:], frequent, backward)
 
 
 def test_words_are_counted_over_all_texts(spark, monkeypatch):
