@@ -11,6 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: Rows whose derived values are built together; keeps a batch of long texts small.
 SLICE_ROWS = 256
+#: Whole texts are sent to Python by so many bytes, unless the session asks for another size.
+BATCH_BYTES, _BATCH_KEY = "4m", "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(df: DataFrame) -> None:
+    """Long texts make Spark's batches of 64 MB and several copies of each a strain on executors."""
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_KEY) == "67108864b":  # Spark's own default
+        conf.set(_BATCH_KEY, BATCH_BYTES)
 
 
 def add_columns(df: DataFrame, read: list[str], schema: str,
@@ -22,6 +31,7 @@ def add_columns(df: DataFrame, read: list[str], schema: str,
     columns pass through untouched, but for those in ``drop``, which are only read;
     an input column that has the name of a new one is replaced by it.
     """
+    small_batches(df)
     new = T._parse_datatype_string(schema)
     gone = {f.name.lower() for f in new} | {c.lower() for c in drop}
     kept = [f for f in df.schema if f.name.lower() not in gone]
@@ -52,6 +62,7 @@ def map_rows(df: DataFrame, read: list[str], schema: str,
     """New rows from the columns ``read``: ``start()`` runs once per task and
     returns ``fn(*columns)``, which takes one Arrow array per column and returns
     one list or array per column of ``schema`` (any equal length)."""
+    small_batches(df)
     new = T._parse_datatype_string(schema)
     types = [to_arrow_type(f.dataType) for f in new]
     names = [f.name for f in new]
