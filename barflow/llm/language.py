@@ -86,10 +86,12 @@ class LanguageModel:
 def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
     """``most`` keys of ``(key, lang, n)`` with smoothed log frequencies: those with the
     largest share of any language, so that a rare language keeps its own."""
+    if not languages:
+        return {}
     by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
                for i, lang in enumerate(languages)]
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    share = F.array_max(F.array(F.lit(0.0), *[F.col(f"n{i}") / totals.get(lang, 1) for i, lang in enumerate(languages)]))
+    share = F.array_max(F.array(*[F.col(f"n{i}") / totals.get(lang, 1) for i, lang in enumerate(languages)]))
     top = counts.groupBy("key").agg(*by_lang).orderBy(share.desc(), "key").limit(most).toPandas()
     n = top.drop(columns="key").to_numpy(np.float64)
     size = n.sum(axis=0) + 1
