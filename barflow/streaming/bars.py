@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,50 +54,85 @@ def minute_bars(quotes: DataFrame, spark: SparkSession, watermark: str | None =
                       "open", "high", "low", "close", "ticks", "day_volume")
 
 
-SCORE_STATE = "session string, seen long, bodies array<double>"
+def open_minutes(quotes: DataFrame, finished: DataFrame, spark: SparkSession) -> DataFrame:
+    """Bars of the minutes that the watermark has not passed yet, as they stand now.
+
+    The watermark finishes minutes in order for all tokens, so whatever is later than
+    the last finished minute is open; only those quotes are read."""
+    last = finished.agg(F.max("minute")).first()[0]
+    if last is not None:
+        tz = spark.conf.get("spark.sql.session.timeZone")
+        after = F.convert_timezone(F.lit(EXCHANGE_OFFSET), F.lit(tz), F.lit(last).cast("timestamp_ntz"))
+        quotes = quotes.filter(F.col("feed_time") >= after.cast("timestamp") + F.expr("INTERVAL 1 MINUTE"))
+    return minute_bars(quotes, spark)
+
+
+#: The latest bars of a token's current session; those of the one before go when it starts.
+SCORE_STATE = "session string, minutes array<long>, bodies array<double>"
 FEATURE_SCHEMA = "token long, minute timestamp_ntz, anchor double, features array<double>"
 
 
-def window_feature_fn(n: int = 90, min_anchor: float = 1.0):
-    """State function for ``applyInPandasWithState``: keeps each token's last
-    ``n - 1`` candle bodies of the current session and, at every bar with at
-    least ``n`` bars of its session so far, emits the ``n``-body window (this bar
-    included) scaled by its anchor body. No anchor, no row."""
-    def fn(key, frames, state):
-        token = key[0]
-        if state.exists:
-            session, seen, bodies = state.get
-            bodies = list(bodies)
-        else:
-            session, seen, bodies = None, 0, []
-        out = []
-        batch = pd.concat(list(frames), ignore_index=True).sort_values("minute")
-        for minute, o, c in zip(batch["minute"], batch["open"], batch["close"]):
-            day = str(pd.Timestamp(minute).date())
-            if day != session:
-                session, seen, bodies = day, 0, []
-            bodies.append(float(c - o))
-            seen += 1
-            bodies = bodies[-n:]
-            if seen >= n:
-                last3 = bodies[-1:-4:-1]
-                anchor = next((v for v in last3 if v > min_anchor), None)
-                if anchor is not None:
-                    out.append((token, minute, anchor, [v / anchor for v in bodies]))
-            bodies = bodies[-(n - 1):] if n > 1 else []
-        state.update((session, seen, bodies))
-        if out:
-            yield pd.DataFrame(out, columns=["token", "minute", "anchor", "features"])
-        else:
-            yield pd.DataFrame({"token": pd.Series(dtype="int64"), "minute": pd.Series(dtype="datetime64[us]"),
-                                "anchor": pd.Series(dtype="float64"), "features": pd.Series(dtype="object")})
-    return fn
+class SessionWindow:
+    """The last ``n`` candle bodies of one session by minute.
+
+    A minute that comes again replaces its entry and gives no second window, and bars of
+    an earlier session are left out, so replayed input changes nothing."""
+
+    def __init__(self, n: int, min_anchor: float = 1.0, session: str = "", minutes=(), bodies=()):
+        self.n, self.min_anchor, self.session = n, min_anchor, session
+        self.bodies = dict(zip(minutes, bodies))
+
+    def add(self, minute: pd.Timestamp, body: float) -> tuple[float, list[float]] | None:
+        """The anchor and the scaled window that end with this bar, if there are both."""
+        day, at = str(minute.date()), minute.value
+        if day < self.session:
+            return None
+        if day > self.session:
+            self.session, self.bodies = day, {}
+        latest = max(self.bodies, default=at - 1)
+        if at <= latest:
+            if at in self.bodies:
+                self.bodies[at] = body
+            return None
+        self.bodies[at] = body
+        if len(self.bodies) > self.n:
+            del self.bodies[min(self.bodies)]
+        window = list(self.bodies.values())
+        anchor = next((v for v in window[-1:-4:-1] if v > self.min_anchor), None)
+        return (anchor, [v / anchor for v in window]) if anchor is not None and len(window) == self.n else None
+
+
+def _windows(token: int, bars: pd.DataFrame, held: SessionWindow) -> pd.DataFrame:
+    rows = [(token, minute, *found) for minute, o, c in bars.sort_values("minute")[["minute", "open", "close"]].itertuples(index=False)
+            if (found := held.add(minute, float(c - o)))]
+    out = pd.DataFrame(rows, columns=["token", "minute", "anchor", "features"])
+    return out.astype({"token": "int64", "minute": "datetime64[us]", "anchor": "float64"})
 
 
 def window_features(bars: DataFrame, n: int = 90) -> DataFrame:
-    """Per-token body windows over a stream of finished minute bars."""
+    """Per token, the window of its last ``n`` bodies of the session at each finished
+    bar of a stream, scaled by a recent anchor body. No anchor, no row."""
+    def fn(key, frames, state):
+        held = SessionWindow(n, 1.0, *state.get) if state.exists else SessionWindow(n)
+        yield _windows(key[0], pd.concat(list(frames), ignore_index=True), held)
+        state.update((held.session, list(held.bodies), list(held.bodies.values())))
+
     return bars.select("token", "minute", "open", "close").groupBy("token").applyInPandasWithState(
-        window_feature_fn(n), FEATURE_SCHEMA, SCORE_STATE, "append", GroupStateTimeout.NoTimeout)
+        fn, FEATURE_SCHEMA, SCORE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def open_window_features(finished: DataFrame, still_open: DataFrame, n: int = 90) -> DataFrame:
+    """The windows that end in minutes not finished yet, from stored bars; a task holds one session of a token."""
+    day = F.to_date("minute").alias("day")
+    bars = finished.select("token", "minute", "open", "close", day, F.lit(False).alias("is_open")).join(
+        still_open.select("token", day).distinct(), ["token", "day"], "left_semi")
+    rows = bars.unionByName(still_open.select("token", "minute", "open", "close", day, F.lit(True).alias("is_open")))
+
+    def fn(key, session):
+        found = _windows(key[0], session, SessionWindow(n))
+        return found[found["minute"].isin(session.loc[session["is_open"], "minute"])]
+
+    return rows.groupBy("token", "day").applyInPandas(fn, FEATURE_SCHEMA)
 
 
 def alerts(scores: DataFrame, bull_limit: float = 0.54, bear_limit: float = 0.55) -> DataFrame:
