@@ -166,3 +166,22 @@ def strategy_exposure(strategies: DataFrame, portfolios: DataFrame, allocations:
         "strategy_id", "name", F.coalesce("portfolios", F.lit(0)).cast("bigint").alias("portfolios"),
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
         F.coalesce(F.col("amount") * percent, F.lit(0)).cast("decimal(38,6)").alias("amount"))
+
+
+def refreshed_strategies(strategies: DataFrame, backtests: DataFrame) -> DataFrame:
+    """``strategies`` with ``performance`` and ``success_rate`` from their backtests, and ``backtests``, their number.
+
+    A backtest counts if it ends after its start, had capital and no more wins than
+    trades. ``performance`` is the mean return in percent, ``success_rate`` the share of
+    winning trades. Strategies without such a backtest keep their stored values.
+    """
+    sound = backtests.where("end_date >= start_date and initial_capital > 0 and winning_trades between 0 and total_trades")
+    capital = (F.col("final_capital").cast("double") / F.col("initial_capital").cast("double") - 1) * 100
+    rate = F.coalesce(F.try_divide(F.sum("winning_trades") * 100.0, F.sum("total_trades")), F.lit(0.0))
+    results = sound.groupBy("strategy_id").agg(F.count("*").alias("_n"), F.avg(capital).alias("_gain"), rate.alias("_rate"))
+    has = F.col("_n").isNotNull()
+    return strategies.join(results, "strategy_id", "left").withColumns({
+        "performance": F.when(has, F.col("_gain")).otherwise(F.col("performance")),
+        "success_rate": F.when(has, F.col("_rate")).otherwise(F.col("success_rate")),
+        "backtests": F.coalesce("_n", F.lit(0)),
+    }).select(*strategies.columns, "backtests")

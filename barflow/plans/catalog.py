@@ -65,3 +65,15 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.strategy_exposure(*(_t(spark, data_dir, t) for t in ("strategies", "portfolios", "allocations")))
+
+
+def strategy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Performance and success rate of every strategy, recomputed from its backtests.
+
+    The strategy table is written with the new values and all its other columns."""
+    out = new_run_path(spark, "strategy_refresh")
+    portfolio.refreshed_strategies(read_table(spark, data_dir, "strategies"), read_table(spark, data_dir, "backtests")) \
+        .write.parquet(f"{out}/refreshed")
+    table = spark.read.parquet(f"{out}/refreshed")
+    table.drop("backtests").write.parquet(f"{out}/strategies")
+    return table.select("strategy_id", "backtests", "performance", "success_rate")

@@ -106,3 +106,8 @@ def channel_breakdown_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.triangle_scan(coded_bars(spark, data_dir))
+
+
+def triangle_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First triangle of each kind per session, from pivots that were confirmed by then."""
+    return channels.confirmed_triangles(levels.pivot_codes(_numbered(spark, data_dir), 2, 2))
