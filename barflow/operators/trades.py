@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.operators import signals
@@ -109,3 +109,41 @@ def tune_exits(found: DataFrame, bars: DataFrame, levels: tuple[int, ...] = (50,
         (-F.round("train_return", 6)).alias("less"), "stop_bp", "target_bp")).alias("best"))
     return table.join(best, "rule", "left").withColumn("chosen", F.coalesce(
         (F.col("best.target_bp") == F.col("target_bp")) & (F.col("best.stop_bp") == F.col("stop_bp")), F.lit(False))).drop("best")
+
+
+def taken_trades(trades: DataFrame, capital: float = 100_000.0) -> DataFrame:
+    """The trades that an account per rule and symbol can take one at a time, with its ``capital`` after each.
+
+    A trade is skipped while another is open. Trades end within their session, so the choice is
+    made session by session. Each trade stakes the whole account.
+    """
+    trade = F.struct("ts", "exit_ts", "direction", "price", "outcome", "exit_price", "return_pct")
+    day = trades.where("outcome <> 'none'").groupBy("rule", "symbol", "session").agg(F.sort_array(F.collect_list(trade)).alias("all"))
+    taken = F.aggregate("all", F.slice("all", 1, 1), lambda held, t: F.when(
+        t["ts"] > F.element_at(held, -1)["exit_ts"], F.concat(held, F.array(t))).otherwise(held))
+    so_far = Window.partitionBy("rule", "symbol").orderBy("ts")
+    return day.select("rule", "symbol", "session", F.inline(taken)).withColumn(
+        "capital", capital * F.exp(F.sum(F.log1p(F.col("return_pct") / 100)).over(so_far)))
+
+
+def account_results(taken: DataFrame, sessions: DataFrame, capital: float = 100_000.0) -> DataFrame:
+    """One stored-backtest row per rule and symbol from ``taken_trades``.
+
+    ``sessions`` has the ``symbol`` and ``session`` of all bars. The Sharpe ratio is that of
+    the gains per session, also those without a trade, over 252 sessions a year.
+    """
+    order = Window.partitionBy("rule", "symbol").orderBy("ts")
+    fall = F.col("capital") / F.greatest(F.lit(capital), F.max("capital").over(order)) - 1
+    runs = taken.withColumn("fall", fall * 100).groupBy("rule", "symbol").agg(
+        F.max_by("capital", "ts").alias("final_capital"), F.least(F.lit(0.0), F.min("fall")).alias("max_drawdown"),
+        F.count("*").alias("total_trades"), F.count_if(F.col("return_pct") > 0).alias("winning_trades"))
+    gains = taken.groupBy("rule", "symbol", "session").agg(
+        (F.exp(F.sum(F.log1p(F.col("return_pct") / 100))) - 1).alias("gain"))
+    daily = runs.select("rule", "symbol").join(sessions.select("symbol", "session").distinct(), "symbol") \
+        .join(gains, ["rule", "symbol", "session"], "left").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
+    spread = F.stddev_samp("gain")
+    ratios = daily.groupBy("rule", "symbol").agg(
+        F.min("session").alias("start_date"), F.max("session").alias("end_date"),
+        F.when(spread > 0, F.avg("gain") / spread * F.sqrt(F.lit(252.0))).alias("sharpe_ratio"))
+    return runs.join(ratios, ["rule", "symbol"]).select(
+        "rule", "symbol", "start_date", "end_date", "final_capital", "max_drawdown", "sharpe_ratio", "total_trades", "winning_trades")

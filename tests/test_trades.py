@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,33 @@ def test_exit_levels_are_chosen_on_earlier_sessions(stored):
     assert {tuple(r)[:3] for r in again.where("chosen").collect()} == {tuple(r)[:3] for r in table if r["chosen"]}
 
 
+def test_accounts_take_one_trade_at_a_time(spark, sf001, stored):
+    bars, found = stored
+    days: dict = {}
+    for r in bars.select("symbol", "session").distinct().collect():
+        days.setdefault(r["symbol"], []).append(r["session"])
+    accounts: dict = {}
+    for t in trades.follow_trades(found, bars).where("outcome <> 'none'").orderBy("ts").collect():
+        own = accounts.setdefault((t["rule"], t["symbol"]), [])
+        if not own or t["ts"] > own[-1]["exit_ts"]:
+            own.append(t)
+    got = {(r["rule"], r["symbol"]): r for r in jobs.capital_backtest(spark, sf001).collect()}
+    assert set(got) == set(accounts) and got
+    for key, taken in accounts.items():
+        capital = top = 100_000.0
+        fall, gains = 0.0, dict.fromkeys(days[key[1]], 1.0)
+        for t in taken:
+            capital *= 1 + t["return_pct"] / 100
+            gains[t["session"]] *= 1 + t["return_pct"] / 100
+            top = max(top, capital)
+            fall = min(fall, (capital / top - 1) * 100)
+        r, each = got[key], [g - 1 for g in gains.values()]
+        sharpe = statistics.mean(each) / statistics.stdev(each) * 252**0.5
+        assert (r["final_capital"], r["max_drawdown"], r["sharpe_ratio"]) == tuple(pytest.approx(v, abs=1e-6) for v in (capital, fall, sharpe))
+        assert (r["total_trades"], r["winning_trades"]) == (len(taken), sum(t["return_pct"] > 0 for t in taken))
+        assert (r["start_date"], r["end_date"]) == (min(days[key[1]]), max(days[key[1]]))
+
+
 def test_later_bars_never_change_a_triangle(stored):
     bars, _ = stored
 
