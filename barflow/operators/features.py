@@ -78,6 +78,31 @@ def excursion_labels(bars: DataFrame, points: float = 100.0, horizons=(30, 60),
 LABEL_COLUMNS = ("up_30", "down_30", "bull_30", "bear_30", "up_60", "down_60", "bull_60", "bear_60")
 
 
+def move_rows(numbered: DataFrame, n: int = 90, ahead: int = 30, points: float = 75.0, min_anchor: float = 1.0) -> DataFrame:
+    """Body windows and move labels across sessions, in one pass.
+
+    A bar is a row if ``n`` bars precede it, ``ahead`` bars follow it and one of the
+    last three bodies can be the anchor (see ``body_windows``). ``bull`` and ``bear``
+    flag moves above ``points`` over the ``ahead`` bars from this one on;
+    ``label_session`` is the session of the last of them.
+    """
+    def compute(df, w):
+        frame = w.rowsBetween(0, ahead - 1)
+        return df.withColumns({
+            "_w": F.collect_list(F.col("close") - F.col("open")).over(w.rowsBetween(-n, -1)),
+            "_far": F.lead("seq", ahead).over(w),
+            "label_session": F.lead("session", ahead - 1).over(w),
+            "bull": (F.max("high").over(frame) - F.col("high") > points).cast("int"),
+            "bear": (F.col("low") - F.min("low").over(frame) > points).cast("int"),
+        })
+    out = across_sessions(numbered, n, ahead, compute).filter((F.size("_w") == n) & F.col("_far").isNotNull())
+    last3 = [F.element_at("_w", -k) for k in (1, 2, 3)]
+    return out.withColumn("_anchor", F.coalesce(*[F.when(v > min_anchor, v) for v in last3])) \
+        .filter(F.col("_anchor").isNotNull()) \
+        .select("symbol", "ts", "session", "label_session", "bull", "bear",
+                F.transform("_w", lambda x: x / F.col("_anchor")).alias("features"))
+
+
 def summary_features(bars: DataFrame, n: int = 18, com: float = 0.9, lookback: int = 45,
                      horizon: int = 30) -> DataFrame:
     """Seven trend, range and body features per eligible bar (two decimals).

@@ -95,6 +95,28 @@ def decide(scored: DataFrame, threshold: float = 0.55) -> DataFrame:
         .withColumn("call_bear", F.col("p_bear") > threshold)
 
 
+def score_histogram(scored: DataFrame, score: str = "p", label: str = "label", bins: int = 1024) -> DataFrame:
+    """``bin``, ``rows`` and ``hits`` (label 1): scores above ``bin / bins``, up to the next limit."""
+    # a power of two keeps the limits exact
+    return scored.groupBy(F.greatest(F.ceil(F.col(score) * bins) - 1, F.lit(0)).cast("int").alias("bin")) \
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(label)).alias("hits"))
+
+
+def best_limit(scored: DataFrame, score: str = "p", label: str = "label", bins: int = 1024) -> float:
+    """The limit above which calls have the best F1 score, the highest of equals.
+
+    Searched over a histogram, so the rows are read once and at most ``bins`` counts
+    leave the cluster. Without a row of label 1 no limit is better than another: 0.5.
+    """
+    table = sorted((r["bin"], r["rows"], r["hits"] or 0) for r in score_histogram(scored, score, label, bins).collect())
+    total, calls, found, best = sum(r[2] for r in table), 0, 0, (0.0, 0.5)
+    for edge, rows, hits in table[::-1]:
+        calls, found = calls + rows, found + hits
+        if total and 2 * found / (calls + total) > best[0]:
+            best = 2 * found / (calls + total), edge / bins
+    return best[1]
+
+
 def multi_call(probabilities: Column, threshold: float = 0.5) -> Column:
     """Sum of the class indices whose probability reaches ``threshold`` (0 if none)."""
     idx = F.sequence(F.lit(0), F.size(probabilities) - 1)

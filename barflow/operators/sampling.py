@@ -45,10 +45,10 @@ def hash_rank(df: DataFrame, seed: int, groups=(), keys=KEY) -> DataFrame:
     )
 
 
-def time_split(numbered: DataFrame, fraction: float = 0.9) -> DataFrame:
-    """Per symbol, the first ``floor(fraction*m)`` bars by time are 'train'."""
-    totals = numbered.groupBy("symbol").agg(F.count(F.lit(1)).alias("_m"))
-    df = numbered.join(totals, "symbol")
+def time_split(numbered: DataFrame, fraction: float = 0.9, keys=("symbol",)) -> DataFrame:
+    """Per symbol (or other ``keys``), the first ``floor(fraction*m)`` bars by time are 'train'."""
+    totals = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    df = numbered.join(totals, [*keys])
     split = F.when(F.col("seq") < F.floor(F.col("_m") * fraction), "train").otherwise("test")
     return df.withColumn("split", split).drop("_m")
 
@@ -68,6 +68,41 @@ def session_split(rows: DataFrame, one_in: int = 10) -> DataFrame:
     return df.join(F.broadcast(days.withColumn("split", split)), "_day").drop("_day")
 
 
+def session_parts(sessions: DataFrame, one_in: int = 10) -> DataFrame:
+    """``session`` and ``split``: of the distinct sessions, the latest ``ceil(n / one_in)``
+    are 'test', as many before them 'validate', the rest 'train'."""
+    days = sessions.select("session").distinct()  # one row per calendar day
+    held = F.ceil(F.count(F.lit(1)).over(Window.partitionBy()) / one_in)
+    back = F.row_number().over(Window.orderBy(F.desc("session")))
+    return days.withColumn("split", F.when(back <= held, "test").when(back <= 2 * held, "validate").otherwise("train"))
+
+
+def three_way_split(rows: DataFrame, parts: DataFrame, label_end: str = "label_session") -> DataFrame:
+    """``rows`` with the ``split`` of their ``session``, without those whose label looks
+    into a later part: ``label_end`` names the session of the last bar that it looks at."""
+    ends = parts.select(F.col("session").alias(label_end), F.col("split").alias("_end"))
+    # one row per calendar day: a bounded broadcast
+    return rows.join(F.broadcast(parts), "session").join(F.broadcast(ends), label_end) \
+        .where(F.col("split") == F.col("_end")).drop("_end")
+
+
+def fit_ranges(rows: DataFrame, columns: list[str], keys=("symbol",)) -> DataFrame:
+    """A scaler: smallest and largest value of each column per key, as ``<column>_range``."""
+    return rows.groupBy(*keys).agg(*[F.struct(F.min(c).cast("double").alias("low"), F.max(c).cast("double").alias("high"))
+                                     .alias(f"{c}_range") for c in columns])
+
+
+def to_range(value: Column, fitted: Column) -> Column:
+    """``value`` on the scale that takes the fitted range to [-1, 1]; 0 if that is a point."""
+    width = fitted["high"] - fitted["low"]
+    return F.when(width > 0, 2 * (value - fitted["low"]) / width - 1).otherwise(0.0)
+
+
+def from_range(scaled: Column, fitted: Column) -> Column:
+    """The value that ``to_range`` takes to ``scaled``."""
+    return fitted["low"] + (scaled + 1) * (fitted["high"] - fitted["low"]) / 2
+
+
 def random_split(rows: DataFrame, test: float = 0.2, seed: int = 42, keys=KEY) -> DataFrame:
     """Seeded, repeatable split: a row is 'test' when its key hash falls below ``test``."""
     return rows.withColumn("split", F.when(key_uniform(seed, keys) < test, "test").otherwise("train"))
