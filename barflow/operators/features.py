@@ -178,28 +178,38 @@ def exclusive_move_label(labels: DataFrame) -> DataFrame:
         "binary_up", F.when(F.col("label") == 1, 1).when(F.col("label") == 0, 0).cast("int"))
 
 
-def pivot_slope_features(numbered: DataFrame, n: int = 60, pivot: int = 5) -> DataFrame:
-    """Lines through pivot lows and highs found inside the previous ``n`` bars.
-
-    Prices are truncated to whole units, pivots use ``pivot`` bars a side and
-    only pivots whose whole frame lies inside the window count (positions
-    ``-(n-pivot)`` to ``-(pivot+1)``). Slopes and p-values get three decimals.
-    """
-    trunc = numbered.withColumn("low", F.col("low").cast("long").cast("double")) \
-        .withColumn("high", F.col("high").cast("long").cast("double"))
-    coded = pivot_codes(trunc, pivot, pivot).drop("marker")
-    lo_off, hi_off = -(n - pivot), -(pivot + 1)
-
+def _lines_inside(coded: DataFrame, n: int, pivot: int) -> DataFrame:
+    """Lines through the pivot lows and highs inside the previous ``n`` bars, for bars with that
+    many. Only pivots whose whole frame of ``pivot`` bars a side lies inside count."""
     def compute(df, w):
-        frame = w.rowsBetween(lo_off, hi_off)
+        frame = w.rowsBetween(-(n - pivot), -(pivot + 1))
         x = F.col("seq").cast("double")
         df = df.select("*", *line_sums(F.when(F.col("code") == 1, F.col("low")), x, "_pl_", frame),
                        *line_sums(F.when(F.col("code") == 2, F.col("high")), x, "_ph_", frame),
                        F.count(F.lit(1)).over(w.rowsBetween(-n, -1)).alias("_avail"))
         lo, hi = line_stats("_pl_"), line_stats("_ph_")
         return df.withColumns({
-            "sl": rint_round(lo["slope"], 3), "il": lo["intercept"], "pl": rint_round(lo["p_value"], 3),
-            "sh": rint_round(hi["slope"], 3), "ih": hi["intercept"], "ph": rint_round(hi["p_value"], 3),
+            "sl": lo["slope"], "il": lo["intercept"], "pl": rint_round(lo["p_value"], 3), "nl": F.col("_pl_n"),
+            "sh": hi["slope"], "ih": hi["intercept"], "ph": rint_round(hi["p_value"], 3), "nh": F.col("_ph_n"),
         })
-    out = across_sessions(coded, n, 0, compute).filter(F.col("_avail") == n)
-    return out.select("symbol", "ts", "sl", "il", "pl", "sh", "ih", "ph")
+    return across_sessions(coded, n, 0, compute).filter(F.col("_avail") == n)
+
+
+def _whole_prices(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({c: F.col(c).cast("long").cast("double") for c in ("low", "high")})
+
+
+def pivot_slope_features(numbered: DataFrame, n: int = 60, pivot: int = 5) -> DataFrame:
+    """Lines through pivot lows and highs found inside the previous ``n`` bars, after
+    prices were cut to whole units. Slopes and p-values get three decimals."""
+    out = _lines_inside(pivot_codes(_whole_prices(numbered), pivot, pivot).drop("marker"), n, pivot)
+    return out.select("symbol", "ts", rint_round(F.col("sl"), 3).alias("sl"), "il", "pl",
+                      rint_round(F.col("sh"), 3).alias("sh"), "ih", "ph")
+
+
+def pivot_lines(numbered: DataFrame, n: int = 60, pivot: int = 5) -> DataFrame:
+    """Like ``pivot_slope_features``, but pivots are found on full prices, lines aren't
+    rounded, and a bar needs two pivots on either side."""
+    out = _lines_inside(_whole_prices(pivot_codes(numbered, pivot, pivot).drop("marker")), n, pivot)
+    return out.filter((F.col("nl") >= 2) & (F.col("nh") >= 2)) \
+        .select("symbol", "ts", "sl", "il", "pl", "nl", "sh", "ih", "ph", "nh")

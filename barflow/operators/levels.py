@@ -35,11 +35,11 @@ def pivot_codes(numbered: DataFrame, before: int = 2, after: int = 2, marker_eps
     return out.withColumn("marker", marker)
 
 
-def monotone_levels(numbered: DataFrame, before: int = 2, after: int = 2) -> DataFrame:
+def monotone_levels(numbered: DataFrame, before: int = 2, after: int = 2, within_session: bool = False) -> DataFrame:
     """Support bars (lows never rise into the bar and never fall out of it) and
     resistance bars (the mirror on highs); one row per bar and kind.
 
-    Both tests need the full frame. The level price is the turning bar's own
+    Both tests need the full frame, across sessions (or ``within_session``). The level price is the turning bar's own
     low or high.
     """
     def compute(df, w):
@@ -66,7 +66,8 @@ def monotone_levels(numbered: DataFrame, before: int = 2, after: int = 2) -> Dat
         for c in res_in + res_out:
             res = res & F.coalesce(c, F.lit(False))
         return df.withColumn("_sup", sup).withColumn("_res", res)
-    out = across_sessions(numbered, before, after, compute)
+    out = compute(numbered, session_window()) if within_session \
+        else across_sessions(numbered, before, after, compute)
     kinds = F.array(
         F.struct(F.lit("support").alias("kind"), F.col("low").alias("price"), F.col("_sup").alias("on")),
         F.struct(F.lit("resistance").alias("kind"), F.col("high").alias("price"), F.col("_res").alias("on")),

@@ -82,26 +82,15 @@ def _flagged_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.project_channel(flagged, channels.fit_channel(coded))
 
 
-def channel_breakout(spark: SparkSession, data_dir: str, from_hour: int = 13, multiple: float = 0.5) -> DataFrame:
-    """Per session, the first confirmed breakout of the channel that its bars before
-    ``from_hour`` form; the confirming bar needs ``multiple`` times their peak volume."""
-    keys = ("symbol", "session")
+def channel_breakout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the first confirmed breakout of the channel that its bars before 13:00 form."""
     numbered = _numbered(spark, data_dir)
-    flagged = candles.candle_flags(numbered).withColumn("seq", F.col("session_seq"))
-    morning = numbered.where(F.hour("ts") < from_hour).withColumn("seq", F.col("session_seq"))
-    fitted = channels.fit_channel(levels.pivot_codes(morning, 2, 2, within_session=True), keys)
-    later = channels.project_channel(flagged.where(F.hour("ts") >= from_hour), fitted, keys)
-    return channels.channel_breakout(later, multiple, "confirm", keys=keys, first_seq=0)
+    return channels.session_breakouts(numbered, channels.morning_channels(numbered))
 
 
 def channel_breakdown_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars breaking below their channel under each of the four presets."""
-    flagged = _flagged_projection(spark, data_dir)
-    out = None
-    for preset in ("rising_wedge", "falling", "rising", "heavy"):
-        part = channels.breakdown_screen(flagged, preset)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return channels.breakdown_screen(_flagged_projection(spark, data_dir))
 
 
 def triangle_scan(spark: SparkSession, data_dir: str) -> DataFrame:

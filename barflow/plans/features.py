@@ -58,6 +58,10 @@ def pivot_slope_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.pivot_slope_features(_numbered(spark, data_dir))
 
 
+def pivot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.pivot_lines(_numbered(spark, data_dir))
+
+
 def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.direction_label(_numbered(spark, data_dir))
 
