@@ -117,6 +117,14 @@ def best_limit(scored: DataFrame, score: str = "p", label: str = "label", bins:
     return best[1]
 
 
+def without_copies(probabilities: Column, label: int, copies: int) -> Column:
+    """Class probabilities of a model that saw every row of ``label`` ``copies`` times,
+    as they are for the rows as they came."""
+    single = F.transform(probabilities, lambda p, k: F.when(k == label, p / copies).otherwise(p))
+    total = F.aggregate(single, F.lit(0.0), lambda a, p: a + p)
+    return F.transform(single, lambda p: p / total)
+
+
 def multi_call(probabilities: Column, threshold: float = 0.5) -> Column:
     """Sum of the class indices whose probability reaches ``threshold`` (0 if none)."""
     idx = F.sequence(F.lit(0), F.size(probabilities) - 1)

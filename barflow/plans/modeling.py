@@ -162,18 +162,38 @@ def fit_move_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict(model, test).select("symbol", "ts", "prediction")
 
 
+# Lengths of training that the window classifier tries, shortest first.
+WINDOW_ROUNDS = (5, 15, 50)
+
+
 def fit_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed-forward network on max-normalised body windows for the exclusive
-    move label; class 1 rows are repeated five times in training only."""
+    move label. Class 1 rows are repeated five times in training only, and the
+    probabilities are brought back to how often the class really occurs."""
     split = features.exclusive_move_label(move_split(spark, data_dir))
     scaled = sampling.max_norm_rows(split, "features", 1, "scaled").drop("features") \
         .withColumnRenamed("scaled", "features")
-    train = sampling.replicate_class(scaled.filter(F.col("split") == "train"), 1, 5)
-    model = models.fit_mlp(train, "label", [45, 12, 3], max_iter=50)
-    test = scaled.filter(F.col("split") == "test")
-    out = model.transform(models.with_vector(test))
-    probs = F.transform(models.vector_to_array("probability"), lambda x: x)
-    return out.select("symbol", "ts", probs.alias("probabilities"), F.col("prediction").cast("int").alias("prediction"))
+    copies, known = 5, models.training_input(scaled.filter(F.col("split") == "train"))
+
+    def fit(rows: DataFrame, rounds: int):
+        return models.fit_mlp(sampling.replicate_class(rows, 1, copies), "label", [45, 12, 3], max_iter=rounds)
+
+    def probabilities(model, rows: DataFrame) -> DataFrame:
+        found = models.without_copies(models.vector_to_array("probability"), 1, copies)
+        return model.transform(models.with_vector(rows)).withColumn("probabilities", found)
+
+    # moves are rare, so a network trained too long sees them everywhere: the latest
+    # training sessions say how long is best
+    parts = sampling.session_split(known.drop("split"))
+    early, late = parts.filter(F.col("split") == "train"), parts.filter(F.col("split") == "test")
+    chance = F.greatest(F.element_at("probabilities", F.col("label") + 1), F.lit(1e-9))
+    loss = {rounds: probabilities(fit(early, rounds), late).agg(F.avg(-F.log(chance))).first()[0] or 0.0
+            for rounds in WINDOW_ROUNDS}
+    model = fit(known, min(loss, key=loss.get))
+    known.unpersist()
+    out = probabilities(model, scaled.filter(F.col("split") == "test"))
+    return out.select("symbol", "ts", "probabilities").withColumn(
+        "prediction", (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("int"))
 
 
 # Boosting rounds of the three-class direction model, shared by its cross-validation.
