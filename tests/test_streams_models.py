@@ -23,6 +23,18 @@ def test_capture_equals_batch_and_rerun_adds_nothing(spark, sf001):
     assert len({r.msg_id for r in first}) == len(first)
 
 
+def test_streams_read_a_message_table_of_many_files(spark, tmp_path):
+    # made-up feed messages for the test
+    rows = [(1, "order", '{"order_no":"a1","status":"OPEN"}'), (2, "order", '{"order_no":"a1","status":"OPEN"}'),
+            (3, "order", '{"order_no":"a1","status":"DONE"}'), (4, "quote", '{"e":"NSE","tk":"7","lp":"10"}')]
+    spark.createDataFrame(rows, "msg_id long, topic string, payload string") \
+        .withColumn("received_at", F.lit("2025-03-03 03:45:00").cast("timestamp_ntz")) \
+        .select("msg_id", "received_at", "topic", "payload").repartition(3).write.parquet(f"{tmp_path}/quote_messages.parquet")
+    assert sorted((r.msg_id, r.order_no, r.status) for r in streams.order_event_log(spark, str(tmp_path)).collect()) == \
+        [(1, "a1", "OPEN"), (3, "a1", "DONE")]
+    assert [r.msg_id for r in streams.quote_capture(spark, str(tmp_path)).collect()] == [4]
+
+
 def test_latest_quotes_stream_equals_batch(spark, sf001):
     got = streams.latest_quotes(spark, sf001)
     want = quotes.latest_quotes(quotes.accepted_quotes(quotes.read_messages(spark, sf001)), spark)
