@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,40 @@ def trade_summary(trades: DataFrame) -> DataFrame:
         F.avg("return_pct").alias("mean_return"))
 
 
+def _gains(later: dict[str, np.ndarray], up: bool, price: float, shares: np.ndarray) -> np.ndarray:
+    """Percent gained by a trade over the bars ``later``, for every pair of target and stop distance
+    in ``shares`` (targets vary slowest), by the rules of ``exit_of``."""
+    highest, lowest = np.maximum.accumulate(later["high"]), np.minimum.accumulate(later["low"])
+    over, under = price * (1 + shares), price * (1 - shares)
+    # a level is first reached where the running extreme passes it
+    rise, fall = np.searchsorted(highest, over), np.searchsorted(-lowest, -under)
+    goal, limit, won, lost = (over, under, rise, fall) if up else (under, over, fall, rise)
+    won, lost, bars = won[:, None], lost[None, :], len(highest)
+    paid = np.where((lost <= won) & (lost < bars), limit[None, :], np.where(won < bars, goal[:, None], later["close"][-1]))
+    gain = (paid / price - 1) * 100
+    return (gain if up else -gain).ravel()
+
+
+def pair_gains(found: DataFrame, bars: DataFrame, levels: tuple[int, ...]) -> DataFrame:
+    """``rule``, ``session``, ``ts`` and ``gains`` of each signal with a later bar: what its trade returns for every
+    pair of target and stop distance. A task holds one symbol's session, and searches it once per signal."""
+    shares = np.array(levels) / 10000
+
+    def fn(signals: pd.DataFrame, session: pd.DataFrame) -> pd.DataFrame:
+        session = session.sort_values("ts")
+        times, prices = session["ts"].to_numpy(), {c: session[c].to_numpy() for c in ("high", "low", "close")}
+        begins = np.searchsorted(times, signals["ts"].to_numpy(), side="right")
+        rows = [(rule, day, ts, _gains({c: v[k:] for c, v in prices.items()}, direction == "up", price, shares))
+                for (rule, day, ts, direction, price), k in zip(
+                    signals[["rule", "session", "ts", "direction", "price"]].itertuples(index=False), begins) if k < len(times)]
+        return pd.DataFrame(rows, columns=["rule", "session", "ts", "gains"])
+
+    keys = ["symbol", "session"]
+    return found.select(*keys, "rule", "ts", "direction", "price").groupBy(*keys).cogroup(
+        bars.select(*keys, "ts", "high", "low", "close").groupBy(*keys)).applyInPandas(
+            fn, "rule string, session date, ts timestamp_ntz, gains array<double>")
+
+
 def tune_exits(found: DataFrame, bars: DataFrame, levels: tuple[int, ...] = (50, 100, 150, 200, 300),
                save: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Every pair of target and stop distance (in hundredths of a percent) per rule:
@@ -96,15 +132,19 @@ def tune_exits(found: DataFrame, bars: DataFrame, levels: tuple[int, ...] = (50,
     """
     days = [r[0] for r in bars.select("session").distinct().orderBy("session").collect()]  # one row per calendar day
     first_test = days[len(days) - -(-len(days) // 10)] if days else None
-    pairs = F.explode(F.array(*[F.struct(F.lit(t).alias("target_bp"), F.lit(s).alias("stop_bp")) for t in levels for s in levels]))
-    tried = found.join(session_paths(bars), ["symbol", "session"]) \
-        .where(F.element_at("path", -1)["ts"] > F.col("ts")).withColumn("pair", pairs) \
-        .select("rule", "session", "pair.*", exit_of(F.col("pair.target_bp") / 10000, F.col("pair.stop_bp") / 10000)
-                .getField("return_pct").alias("gain"))
-    test = F.col("session") >= F.lit(first_test)
-    table = save(tried.groupBy("rule", "target_bp", "stop_bp").agg(
-        F.count_if(~test).alias("train_trades"), F.avg(F.when(~test, F.col("gain"))).alias("train_return"),
-        F.count_if(test).alias("test_trades"), F.avg(F.when(test, F.col("gain"))).alias("test_return")))
+    test, pairs = F.col("session") >= F.lit(first_test), [(t, s) for t in levels for s in levels]
+
+    def mean(k: int, rows: Column) -> Column:
+        gain = F.get("gains", F.lit(k))
+        return F.avg(F.when(rows & ~F.isnan(gain), gain))
+
+    # one row per rule with the means of all pairs, so that no signal is copied for each pair
+    wide = pair_gains(found, bars, levels).groupBy("rule").agg(
+        F.count_if(~test).alias("train_trades"), F.count_if(test).alias("test_trades"),
+        F.array(*[F.struct(F.lit(t).alias("target_bp"), F.lit(s).alias("stop_bp"), mean(k, ~test).alias("train_return"),
+                           mean(k, test).alias("test_return")) for k, (t, s) in enumerate(pairs)]).alias("pairs"))
+    table = save(wide.select("rule", "train_trades", "test_trades", F.inline("pairs")).select(
+        "rule", "target_bp", "stop_bp", "train_trades", "train_return", "test_trades", "test_return"))
     best = table.where("train_trades > 0").groupBy("rule").agg(F.min(F.struct(
         (-F.round("train_return", 6)).alias("less"), "stop_bp", "target_bp")).alias("best"))
     return table.join(best, "rule", "left").withColumn("chosen", F.coalesce(

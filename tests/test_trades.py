@@ -132,3 +132,23 @@ def test_later_bars_never_change_a_triangle(stored):
     cut = dt.datetime.combine(sorted(r[0] for r in bars.select("session").distinct().collect())[3], dt.time(11, 7))
     whole, early = found(bars), found(bars.where(F.col("ts") <= F.lit(cut)))
     assert early and {r[:4] for r in early} == {r[:4] for r in whole if r[3] <= cut}
+
+
+def test_all_exit_levels_of_a_signal_agree_with_following_it(spark):
+    # made-up bars of one session: the stop and the target are near each other, some bars touch both
+    bars = spark.range(40).selectExpr(
+        "'A' symbol", "date'2025-03-03' session", "timestamp_ntz'2025-03-03 09:15:00' + make_dt_interval(0, 0, id) ts",
+        "100 + pmod(id * id * 7, 11) / 4.0 + 0.6 high", "100 - pmod(id * id * 5, 13) / 4.0 - 0.6 low", "100 + pmod(id * 3, 5) / 8.0 close") \
+        .selectExpr("symbol", "session", "ts", *[f"cast({c} as double) {c}" for c in ("high", "low", "close")])
+    found = bars.selectExpr("'r' rule", "symbol", "session", "ts", "explode(array('up', 'down')) direction", "close price")
+    levels = (50, 100, 300)
+    got = {r["ts"]: [] for r in trades.pair_gains(found, bars, levels).collect()}
+    for r in trades.pair_gains(found, bars, levels).collect():
+        got[r["ts"]].append([round(g, 9) for g in r["gains"]])
+    assert len(got) == 39  # the last bar has none after it
+    pairs = [trades.follow_trades(found, bars, t / 10000, s / 10000) for t in levels for s in levels]
+    want: dict = {ts: {} for ts in got}
+    for df in pairs:
+        for r in df.where("outcome <> 'none'").collect():
+            want[r["ts"]].setdefault(r["direction"], []).append(round(r["return_pct"], 9))
+    assert {ts: sorted(v) for ts, v in got.items()} == {ts: sorted(v.values()) for ts, v in want.items()}
