@@ -30,8 +30,9 @@ def test_streams_read_a_message_table_of_many_files(spark, tmp_path):
     spark.createDataFrame(rows, "msg_id long, topic string, payload string") \
         .withColumn("received_at", F.lit("2025-03-03 03:45:00").cast("timestamp_ntz")) \
         .select("msg_id", "received_at", "topic", "payload").repartition(3).write.parquet(f"{tmp_path}/quote_messages.parquet")
-    assert sorted((r.msg_id, r.order_no, r.status) for r in streams.order_event_log(spark, str(tmp_path)).collect()) == \
-        [(1, "a1", "OPEN"), (3, "a1", "DONE")]
+    orders = streams.order_event_log(spark, str(tmp_path))
+    assert orders.columns == ["msg_id", "received_at", "payload", "order_no", "status"]
+    assert sorted((r.msg_id, r.order_no, r.status) for r in orders.collect()) == [(1, "a1", "OPEN"), (3, "a1", "DONE")]
     assert [r.msg_id for r in streams.quote_capture(spark, str(tmp_path)).collect()] == [4]
 
 
@@ -106,3 +107,15 @@ def test_late_redelivery_after_a_stopped_first_epoch_is_stored_once(spark, sf001
     stored = spark.read.schema(quotes.CAPTURE_SCHEMA).parquet(f"{root}/capture")
     assert stored.count() == stored.select("payload").distinct().count() > 100
     assert stored.where("epoch = 1").count() == 0
+
+
+def test_direction_models_are_fitted_together_only_on_idle_cores(spark):
+    source = spark.range(400).selectExpr("array(rand(1), rand(2)) features", "id").selectExpr(
+        "features", "cast(features[0] * 3 as int) label")
+    cores = spark.sparkContext.defaultParallelism
+    small, large = models.training_input(source), models.training_input(source, 400 // (2 * cores))
+    assert models.fits_at_once(small, 3) == min(3, cores) and models.fits_at_once(large) == 1
+    model = models.fit_direction_model(small, rounds=3)
+    assert len(model.models) == 3
+    scored = models.score_direction(model, small)
+    assert scored.where("prediction = label").count() > 300
