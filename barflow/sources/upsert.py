@@ -2,20 +2,21 @@
 
 Loads arrive in batches (one per load date). Each batch inserts new bars and
 replaces a stored bar only with a strictly later load; the set of load times
-seen per bar is kept so replaying a batch changes nothing. The table is
-partitioned by session and a batch rewrites only the sessions it touches.
+seen per bar is kept so replaying a batch changes nothing. A batch writes new
+versions of only the sessions it touches, once, into a folder of its own; the
+latest committed version of each session is the table.
 A commit marker per batch lets a restarted run resume after the last
 committed batch; replaying a half-applied batch is harmless.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from barflow.session import is_directory, list_names, make_dirs, write_text
+from barflow.session import list_names, make_dirs, write_text
 from barflow.sources.bars import PRICE_COLUMNS, plain_symbol, split_valid
 
 BAR_KEY = ["symbol", "interval_min", "ts"]
@@ -53,8 +54,16 @@ def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _committed(root: str) -> set[str]:
-    return set(list_names(f"{root}/_commits"))
+def _current(spark: SparkSession, root: str, done: list[str]) -> dict[str, str]:
+    """The folder of the latest version of each session that the ``done`` batches wrote."""
+    return {name: f"{root}/table/load={b}/{name}" for b in sorted(done)
+            for name in list_names(f"{root}/table/load={b}", spark) if name.startswith("session=")}
+
+
+def _stored(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{root}/table").parquet(*folders).select(*schema.names)
 
 
 def run_upsert(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -64,26 +73,20 @@ def run_upsert(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     run left off. Returns the final table with ``versions`` per bar.
     """
     loads = prepare_loads(raw)
-    # one row per load date: a small, bounded list that drives the batch loop
-    batches = sorted(r["batch"].isoformat() for r in loads.select("batch").distinct().collect())
-    table = f"{root}/table"
+    schema = loads.withColumn("seen", F.array(F.col("loaded_at"))).select(*STATE_COLUMNS).schema
+    # one row per load date and session that it touches: a small, bounded list that drives the batch loop
+    touched: dict[str, set[str]] = {}
+    for r in loads.select("batch", "session").distinct().collect():
+        touched.setdefault(r["batch"].isoformat(), set()).add(f"session={r['session'] or '__HIVE_DEFAULT_PARTITION__'}")
     make_dirs(f"{root}/_commits", spark)
-    done = _committed(root)
-    for b in batches:
-        if b in done:
-            continue
+    done = list_names(f"{root}/_commits", spark)
+    current = _current(spark, root, done)
+    for b in sorted(touched.keys() - set(done)):
         batch = loads.filter(F.col("batch") == F.lit(b).cast("date")).drop("batch")
-        if is_directory(table, spark):
-            stored = spark.read.parquet(table).join(batch.select("session").distinct(), "session", "left_semi")
-        else:
-            stored = spark.createDataFrame([], batch.withColumn("seen", F.array(F.col("loaded_at")))
-                                           .select(*STATE_COLUMNS).schema)
-        merged = merge_batch(stored, batch)
-        staging = f"{root}/_staging/{b}"
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("session") \
-            .option("partitionOverwriteMode", "dynamic").parquet(table)
+        stored = _stored(spark, root, [current[name] for name in sorted(touched[b] & current.keys())], schema)
+        merge_batch(stored, batch).write.mode("overwrite").partitionBy("session").parquet(f"{root}/table/load={b}")
         write_text(f"{root}/_commits/{b}", "committed\n", spark)
-    final = spark.read.parquet(table)
+        current |= {name: f"{root}/table/load={b}/{name}" for name in touched[b]}
+    final = _stored(spark, root, sorted(current.values()), schema)
     return final.select(*BAR_KEY[:2], "ts", *PRICE_COLUMNS, "volume", "loaded_at",
                         F.size("seen").cast("long").alias("versions"))
