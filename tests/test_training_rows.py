@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from barflow.operators import models
 from barflow.plans import features as jobs
 
 KEY = ["symbol", "ts"]
@@ -25,4 +26,11 @@ def test_move_rows_are_built_in_one_pass(spark, sf001, capsys, n):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
-def test_d
+def test_dttributions_shuffle_nothing_and_keep_repeated_keys_apart(spark, capsys):
+    df = spark.range(200).selectExpr("array(id % 7 / 7D, id % 11 / 11D) features", "int(id % 7 > 3) y", "id % 3 k")
+    model = models.fit_binary_gbt(df, "y", max_iter=2, depth=2)
+    found = models.sampled_shapley(model, df, [0.1, 0.1], keys=("k",))
+    assert "Exchange" not in plan_of(found, capsys)
+    rows = found.collect()
+    assert len(rows) == 200
+    assert all(sum(r["contributions"]) == pytest.approx(r["prediction"] - r["base_value"]) for r in rows)
