@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.operators import models
 from barflow.plans import features as jobs
@@ -26,7 +27,17 @@ def test_move_rows_are_built_in_one_pass(spark, sf001, capsys, n):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
-def test_dttributions_shuffle_nothing_and_keep_repeated_keys_apart(spark, capsys):
+def test_direction_rows_equal_windows_with_labels(spark, sf001, capsys):
+    rows = jobs.direction_rows(spark, sf001)
+    joined = jobs.ratio_windows(spark, sf001).join(jobs.direction_label(spark, sf001), KEY)
+    assert rows.columns == joined.columns and rows.count() == joined.count() > 0
+    assert rows.exceptAll(joined).count() == 0
+    assert plan_of(rows, capsys).count("FileScan") < plan_of(joined, capsys).count("FileScan")
+    counted = plan_of(rows.agg(F.count(F.lit(1))), capsys)
+    assert "collect_list(open" in plan_of(rows, capsys) and "collect_list(open" not in counted
+
+
+def test_attributions_shuffle_nothing_and_keep_repeated_keys_apart(spark, capsys):
     df = spark.range(200).selectExpr("array(id % 7 / 7D, id % 11 / 11D) features", "int(id % 7 > 3) y", "id % 3 k")
     model = models.fit_binary_gbt(df, "y", max_iter=2, depth=2)
     found = models.sampled_shapley(model, df, [0.1, 0.1], keys=("k",))
