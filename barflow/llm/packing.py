@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import add_columns, map_rows
-from barflow.llm.tokens import word_tokenizer
+from barflow.llm.tokens import CACHE_PIECES, word_tokenizer
 from barflow.session import new_run_path
 from barflow.sources.tables import read_table
 
@@ -167,13 +167,14 @@ def pack_pieces(pieces: DataFrame, order: list[str], size: int = SEQUENCE_TOKENS
         .drop("__group", "__rank")
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                 cache_pieces: int = CACHE_PIECES) -> DataFrame:
     """Each document's ids and ``end_id``, cut every ``size`` ids: ``doc_id``,
     ``piece``, ``start``, ``length`` and ``ids_crc32``. Null texts count as empty."""
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path, cache_pieces)
 
         def cut(doc_ids, texts):
             rows = []
@@ -195,10 +196,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, cache_pieces: int = CACHE_PIECES) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``), keep the pieces in the shared work
-    folder, and place them. The tokenizer defaults to the one in ``TOKENIZER_DIR``."""
+    folder, and place them. The tokenizer defaults to the one in ``TOKENIZER_DIR``;
+    with fewer ``cache_pieces`` it takes less memory and more time."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = new_run_path(docs.sparkSession, "token_pieces")
-    token_pieces(docs, tokenizer_path).write.parquet(path)
+    token_pieces(docs, tokenizer_path, cache_pieces=cache_pieces).write.parquet(path)
     return pack_pieces(docs.sparkSession.read.parquet(path), ["doc_id", "piece", "start", "ids_crc32"])

@@ -15,6 +15,8 @@ import numpy as np
 
 #: Pieces remembered per Python worker, twice over, and their longest: some 200 MB at most.
 CACHE_PIECES, CACHED_CHARS = 600_000, 64
+#: Places for the hashes of pieces met once; a power of two.
+MET_PLACES = 1 << 22
 
 # A space belongs to the piece that follows it; only before a non-space is it a sure border.
 _BORDER = re.compile(r" (?=\S)")
@@ -31,18 +33,24 @@ _SPACE = chr(_WRITTEN[0x20])
 
 class _AfterSpace(dict):
     """Ids of pieces that follow a space (keys are without it), found when first asked for.
-    ``before`` holds those of an earlier time; they come back when they are met again."""
+    Most pieces never come again, so one is remembered from its second time on. ``before``
+    holds those of an earlier time; they come back when they are met again."""
 
     def __init__(self, find):
         super().__init__()
-        self.find, self.before = find, {}
+        self.find, self.before, self.met = find, {}, bytearray(MET_PLACES)
 
     def forget(self) -> None:
         self.before = dict(self)
         self.clear()
+        self.met = bytearray(MET_PLACES)
 
     def __missing__(self, piece: str) -> bytes:
-        found = self.before.get(piece) or self.find(" " + piece)
+        if (found := self.before.get(piece)) is None:
+            found, place = self.find(" " + piece), hash(piece) & (MET_PLACES - 1)
+            if not self.met[place]:
+                self.met[place] = 1
+                return found
         if len(piece) <= CACHED_CHARS:
             self[piece] = found
         return found
@@ -51,7 +59,7 @@ class _AfterSpace(dict):
 class WordTokenizer:
     """``encode`` gives little-endian 32-bit ids, as ``bytes``, for each text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache_pieces: int = CACHE_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark deals out the cores
         from tokenizers import Tokenizer
 
@@ -59,6 +67,7 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.lower = self._ids("A") == self._ids("a")
         self.spaced = self._ids(" a") != self._ids("a")
+        self.cache_pieces = cache_pieces
         self.words: dict[str, bytes] = {}
         self.pieces = _AfterSpace(self._piece)
 
@@ -95,7 +104,7 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         found, get = [], self.pieces.__getitem__
         for text in texts:
-            if len(self.pieces) + len(self.words) > CACHE_PIECES:
+            if len(self.pieces) + len(self.words) > self.cache_pieces:
                 self.pieces.forget()
                 self.words.clear()
             first, *others = _BORDER.split(text or "") if _UNSURE.search(text or "") else (text or "").split(" ")
@@ -103,11 +112,11 @@ class WordTokenizer:
         return found
 
 
-_loaded: dict[str, WordTokenizer] = {}
+_loaded: dict[tuple[str, int], WordTokenizer] = {}
 
 
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, cache_pieces: int = CACHE_PIECES) -> WordTokenizer:
     """This worker's tokenizer for ``path``; later tasks find its cache warm."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
+    if (path, cache_pieces) not in _loaded:
+        _loaded[path, cache_pieces] = WordTokenizer(path, cache_pieces)
+    return _loaded[path, cache_pieces]

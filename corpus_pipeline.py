@@ -18,6 +18,9 @@ from barflow.llm.repeated_passages import drop_repeated_passages
 from barflow.session import new_run_path
 from barflow.sources.tables import read_table
 
+#: Words that a tokenizing worker remembers: few, since workers still hold memory from the stages before.
+CACHE_PIECES = 100_000
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach to recognise."""
@@ -41,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The place of each document's tokens in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, cache_pieces=CACHE_PIECES)
 
 
 STAGES = [

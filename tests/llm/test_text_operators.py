@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.llm import (chat, decontamination, id_filter, language, near_duplicates, packing, quality,
-                         repeated_bytes, repeated_passages, suffix_runs, token_store, urls)
+                         repeated_bytes, repeated_passages, suffix_runs, token_store, tokens, urls)
 from barflow.session import new_run_path
 
 DOCS = "doc_id bigint, text string, score string, start string"
@@ -285,6 +285,15 @@ def test_fixed_sets_leave_the_best_packing_possible():
         assert plan.sequences + fewest(left, 30) == fewest(pieces, 30)
 
 
+def test_tokenizer_remembers_words_that_come_again_within_its_bound():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    small, usual = tokens.WordTokenizer(file, cache_pieces=50), tokens.WordTokenizer(file)
+    texts = [f"so the rare{i} word{i // 2} is the one" for i in range(400)]
+    assert small.encode(texts) == usual.encode(texts) == [usual._ids(t) for t in texts]
+    assert "the" in usual.pieces and "word7" in usual.pieces and sum(f"rare{i}" in usual.pieces for i in range(400)) < 5
+    assert len(small.pieces) + len(small.words) < 60
+
+
 def test_packed_documents_keep_all_tokens(docs, texts):
     found = packing.pack_documents(docs).toPandas()
     assert set(found.doc_id) == set(texts)
