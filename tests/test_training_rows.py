@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +46,17 @@ def test_attributions_shuffle_nothing_and_keep_repeated_keys_apart(spark, capsys
     rows = found.collect()
     assert len(rows) == 200
     assert all(sum(r["contributions"]) == pytest.approx(r["prediction"] - r["base_value"]) for r in rows)
+
+
+def test_attributions_follow_the_models_own_scores_in_one_pass(spark, capsys):
+    df = spark.range(300).selectExpr("array(id % 7 / 7D, id % 11 / 11D, id % 5 / 5D) features", "int(id % 7 + id % 5 > 6) y", "id k")
+    model, base = models.fit_binary_gbt(df, "y", max_iter=4, depth=3), np.array([0.5, 0.4, 0.3])
+    found = models.sampled_shapley(model, df, base.tolist(), keys=("k",))
+    assert "GBT" not in (plan := plan_of(found, capsys)) and plan.count("MapInArrow") == 1
+    x = np.array([r["features"] for r in df.limit(40).collect()])
+    turn = np.array([[[0, 1, 2], [2, 0, 1]]] * len(x))
+    mixed = np.where(turn[:, :, None] < np.arange(4)[:, None], x[:, None, None], base).reshape(-1, 3)
+    hybrids = spark.createDataFrame([(i, v) for i, v in enumerate(mixed.tolist())], "i long, features array<double>")
+    scores = [r["p"] for r in models.positive_probability(model, hybrids, "p").orderBy("i").collect()]
+    margins = models.switched_margins(models.boosted_trees(model), x, base, turn)
+    assert (1 / (1 + np.exp(-2 * margins))).ravel() == pytest.approx(scores)
