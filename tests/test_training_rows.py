@@ -60,3 +60,13 @@ def test_attributions_follow_the_models_own_scores_in_one_pass(spark, capsys):
     scores = [r["p"] for r in models.positive_probability(model, hybrids, "p").orderBy("i").collect()]
     margins = models.switched_margins(models.boosted_trees(model), x, base, turn)
     assert (1 / (1 + np.exp(-2 * margins))).ravel() == pytest.approx(scores)
+
+
+def test_losses_of_all_rounds_and_groups_are_those_of_the_model(spark):
+    df = spark.range(300).selectExpr("array(id % 7 / 7D, id % 11 / 11D) features", "int(id % 7 > 3) y", "if(id % 3 = 0, 'a', 'b') part")
+    model = models.fit_binary_gbt(df, "y", max_iter=4, depth=2)
+    found = models.round_losses(model, df, "y", "part")
+    assert sorted(found) == ["a", "b"]
+    for part, losses in found.items():
+        rows = models.with_vector(df.where(F.col("part") == part)).selectExpr("*", "double(y) _y", "1D _w")
+        assert losses == pytest.approx(model.evaluateEachIteration(rows))
