@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators import models
 from barflow.plans import features as jobs
+from barflow.plans import modeling
+from barflow.sources.tables import read_table
 
 KEY = ["symbol", "ts"]
 
@@ -28,6 +32,29 @@ def test_move_rows_are_built_in_one_pass(spark, sf001, capsys, n):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_window_partitions_hold_a_bounded_number_of_bars(spark, sf001, monkeypatch):
+    want = jobs.training_rows(spark, sf001).checkpoint()
+    monkeypatch.setattr(jobs, "WINDOW_BARS_PER_PARTITION", 500)
+    rows = jobs.training_rows(spark, sf001)
+    assert rows.rdd.getNumPartitions() == -(-read_table(spark, sf001, "price_bars").count() // 500) > 8
+    assert rows.count() == want.count() and rows.exceptAll(want).count() == 0
+
+
+def test_move_models_are_fitted_together_however_many_rows(spark, sf001, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=60), models.fit_binary_gbt
+
+    def met(train, *args):
+        together.wait()  # breaks if one fit waits for the other to end
+        assert not train.storageLevel.useMemory
+        return fit(train, *args)
+
+    monkeypatch.setattr(models, "fit_binary_gbt", met)
+    monkeypatch.setattr(models, "fits_at_once", lambda *_: 1)
+    monkeypatch.setitem(modeling.MOVE_SETTINGS, "max_iter", 2)
+    loaded, _ = modeling.move_models(spark, sf001)
+    assert set(loaded) == {"bull", "bear"}
+
+
 def test_direction_rows_equal_windows_with_labels(spark, sf001, capsys):
     rows = jobs.direction_rows(spark, sf001)
     joined = jobs.ratio_windows(spark, sf001).join(jobs.direction_label(spark, sf001), KEY)
