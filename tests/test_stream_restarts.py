@@ -34,6 +34,19 @@ def rows(df) -> list[tuple]:
     return sorted(map(tuple, df.select(*sorted(df.columns)).collect()), key=str)
 
 
+def test_first_batch_is_not_compared_with_itself(spark, tmp_path, capsys):
+    # made-up payloads
+    frame = spark.createDataFrame([("a", 0), ("b", 0)], "payload string, t long") \
+        .select("payload", F.timestamp_seconds("t").alias("feed_time"))
+    sink = str(tmp_path / "sink")
+    frame.where("payload = 'a'").write.parquet(f"{sink}/epoch=0")
+    first = quotes._unseen(frame, spark, sink, 0)
+    capsys.readouterr()
+    first.explain()
+    assert "Join" not in capsys.readouterr().out and first.count() == 2
+    assert [r.payload for r in quotes._unseen(frame, spark, sink, 1).collect()] == ["b"]
+
+
 def test_latest_quotes_go_on_where_they_stopped(spark, landed):
     first, rest, messages = landed
     root = new_run_path(spark, "latest")
